@@ -28,7 +28,7 @@ def select_report_config(config: DataFrame, clients: DataFrame | None = None, re
     if report_type is not None:
         out = out.where(F.col("report_type") == report_type)
     if clients is not None:
-        out = out.join(broadcast_if_small(clients.select("client").distinct()), "client", "left_semi")
+        out = out.join(clients.select("client"), "client", "left_semi")
     return out.select("report_type", "client", "provider", "config_report_id").distinct()
 
 
@@ -55,8 +55,7 @@ def attach_provider(runs: DataFrame, config: DataFrame) -> DataFrame:
     """
     return (
         runs.select("client", "scrape_id", "config_report_id")
-        .join(broadcast_if_small(config.select("client", "config_report_id", "report_type", "provider")),
-              ["client", "config_report_id"])
+        .join(config.select("client", "config_report_id", "report_type", "provider"), ["client", "config_report_id"])
         .select("client", "scrape_id", "report_type", "provider", "config_report_id")
         .distinct()
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feed_audit.functions.expressions import within_tolerance
-from feed_audit.operators.sizing import broadcast_if_small
 from feed_audit.operators.warehouse import Warehouse
 from feed_audit.sources import schemas as S
 
@@ -22,6 +21,10 @@ class LoadCheckFailed(RuntimeError):
     """A reconciliation check of a load did not pass."""
 
 
+def _daily_labels(wh: Warehouse) -> DataFrame:
+    return wh.table("daily").select(F.col("daily_id").cast("long").alias("daily_id"), "daily")
+
+
 def latest_execution_id(indicators: DataFrame) -> DataFrame:
     """One row: the highest execution_id among the facts, null when there are none."""
     return indicators.agg(F.max("execution_id").cast("long").alias("execution_id"))
@@ -54,7 +57,7 @@ def loaded_daily_totals(wh: Warehouse, execution_id: int | None = None, report_i
     Facts without a day row drop out. Names are ``database_*``.
     """
     facts = facts_of(wh.table("indicators"), execution_id, report_id)
-    daily = broadcast_if_small(wh.table("daily").select(F.col("daily_id").cast("long").alias("daily_id"), "daily"))
+    daily = _daily_labels(wh)
     return facts.join(daily, "daily_id").groupBy("daily").agg(
         *[F.coalesce(F.sum(src), F.lit(0.0)).alias(f"database_{name}") for name, src in CHECKED.items()]
     )
@@ -73,7 +76,7 @@ def grand_totals(computed: DataFrame, loaded: DataFrame) -> DataFrame:
 def loaded_days(wh: Warehouse, execution_id: int | None = None, report_id: int | None = None) -> DataFrame:
     """Distinct day labels of one execution's facts (latest when not given)."""
     facts = facts_of(wh.table("indicators"), execution_id, report_id)
-    daily = broadcast_if_small(wh.table("daily").select(F.col("daily_id").cast("long").alias("daily_id"), "daily"))
+    daily = _daily_labels(wh)
     return facts.join(daily, "daily_id").select("daily").distinct()
 
 
@@ -133,12 +136,11 @@ def require_passed(checks: DataFrame) -> list:
 def with_names(facts: DataFrame, wh: Warehouse) -> DataFrame:
     """Facts joined to their day, provider and client rows; a fact missing any drops out.
 
-    The dimensions hold only flagged members and are broadcast after a size check.
+    The dimensions hold only flagged members; Spark broadcasts them while their files
+    stay under its broadcast size threshold and shuffles otherwise.
     """
-    daily = broadcast_if_small(wh.table("daily").select(F.col("daily_id").cast("long").alias("daily_id"), "daily"))
-    providers = broadcast_if_small(wh.table("providers"))
-    clients = broadcast_if_small(wh.table("clients"))
-    return facts.join(daily, "daily_id").join(providers, "provider_id").join(clients, "client_id")
+    daily = _daily_labels(wh)
+    return facts.join(daily, "daily_id").join(wh.table("providers"), "provider_id").join(wh.table("clients"), "client_id")
 
 
 def join_star(wh: Warehouse) -> DataFrame:

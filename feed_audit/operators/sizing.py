@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
     The count stops after ``max_rows + 1`` rows, so the check is cheap for the small
-    sides it is meant for. A larger side falls back to a shuffle join, where adaptive
-    execution can still split a skewed key.
+    sides it is meant for, and its outcome is remembered per query plan, so the same
+    side is counted once per session. A larger side falls back to a shuffle join,
+    where adaptive execution can still split a skewed key.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _checked[key] = small
+    return F.broadcast(df) if small else df

@@ -21,7 +21,6 @@ from feed_audit.functions.expressions import (
     parse_day,
     timestamp_parts,
 )
-from feed_audit.operators.sizing import broadcast_if_small
 from feed_audit.sources import schemas as S
 
 # registry table -> (name column, id column)
@@ -76,11 +75,11 @@ def require_valid_registries(registries: dict[str, DataFrame]) -> None:
 def lookup_id(names: DataFrame, registry: DataFrame, name_col: str, id_col: str) -> DataFrame:
     """Adds ``id_col`` to each row of ``names`` by exact name match.
 
-    A name the registry lacks raises an error when the result is computed. The
-    registry is a bounded lookup and is broadcast after a size check.
+    A name the registry lacks raises an error when the result is computed. Spark
+    broadcasts the registry while its file stays under the broadcast size threshold.
     """
     reg = registry.select(name_col, F.col(id_col).cast("int").alias(id_col))
-    joined = names.join(broadcast_if_small(reg), name_col, "left")
+    joined = names.join(reg, name_col, "left")
     message = F.concat(F.lit(f"unknown {name_col} in {id_col} registry: "), F.coalesce(F.col(name_col), F.lit("<null>")))
     return joined.withColumn(id_col, F.coalesce(F.col(id_col), F.raise_error(message).cast("int")))
 

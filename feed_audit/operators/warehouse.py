@@ -9,12 +9,12 @@ is enforced by anti-joins before each append; this is safe for one writer at a t
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feed_audit.operators.sizing import broadcast_if_small
 from feed_audit.sources import schemas as S
 
 _READ_ONLY = re.compile(r"^\s*(\(\s*)*(select|with|values|table|from)\b", re.IGNORECASE)
@@ -46,52 +46,61 @@ class Warehouse:
     # ---- definition ------------------------------------------------------------------
 
     def create(self) -> list[str]:
-        """Create every missing table, empty, with its declared schema; return their names."""
-        made = []
-        for table, (schema, _, parts) in S.WAREHOUSE_TABLES.items():
-            if self.exists(table):
-                continue
+        """Create every missing table, empty, with its declared schema; return their names.
+
+        The tables are independent, so their writes are submitted as concurrent jobs.
+        """
+        missing = [t for t in S.WAREHOUSE_TABLES if not self.exists(t)]
+
+        def make(table: str) -> None:
+            schema, _, parts = S.WAREHOUSE_TABLES[table]
             writer = self.spark.createDataFrame([], schema).write.mode("errorifexists")
             if parts:
                 writer = writer.partitionBy(*parts)
             writer.parquet(self.path(table))
-            made.append(table)
-        return made
+
+        run_concurrently([lambda t=t: make(t) for t in missing])
+        return missing
 
     # ---- loading ---------------------------------------------------------------------
 
-    def insert_if_absent(self, table: str, rows: DataFrame) -> DataFrame:
+    def insert_if_absent(self, table: str, rows: DataFrame) -> None:
         """Append the rows whose key is new; an existing key is never updated.
 
-        Among offered rows sharing a key one is kept. Returns the rows appended.
+        Among offered rows sharing a key one is kept. The anti-join reads the files
+        listed when the write is planned, so the rows being appended are not seen.
         """
         schema, key, parts = S.WAREHOUSE_TABLES[table]
         offered = rows.select(*schema.names).dropDuplicates([key])
-        existing = self.table(table).select(key)
-        new = offered.join(existing, key, "left_anti").checkpoint()
+        new = offered.join(self.table(table).select(key), key, "left_anti")
         writer = new.write.mode("append")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(table))
-        return new
 
-    def append_facts(self, facts: DataFrame) -> DataFrame:
+    def insert_dimensions(self, rows: dict[str, DataFrame]) -> None:
+        """``insert_if_absent`` for several dimensions, as concurrent jobs."""
+        run_concurrently([lambda t=t, r=r: self.insert_if_absent(t, r) for t, r in rows.items()])
+
+    def append_facts(self, facts: DataFrame, execution_ids: list[int] | None = None) -> None:
         """Append fact rows whose natural key is not yet loaded, each with a new id.
 
         ``facts`` has the columns of ``schemas.FACT_COLUMNS``. Keys already in the table
         are skipped, so a retried load adds nothing. New ids exceed every id present
-        before. Returns the rows appended.
+        before: the current maximum is a scalar subquery of the same job.
+        ``execution_ids`` (those of ``facts``, when known) limit the duplicate check to
+        those partitions of the table.
         """
         facts = facts.select(*S.FACT_COLUMNS).dropDuplicates(list(S.FACT_KEY))
-        execs = [r[0] for r in facts.select("execution_id").distinct().collect()]
+        if execution_ids is None:
+            execution_ids = [r[0] for r in facts.select("execution_id").distinct().collect()]
         existing = self.table("indicators")
-        loaded = existing.where(F.col("execution_id").isin(execs)).select(*S.FACT_KEY)
+        loaded = existing.where(F.col("execution_id").isin(execution_ids)).select(*S.FACT_KEY)
         new = facts.join(loaded, list(S.FACT_KEY), "left_anti")
-        start = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-        numbered = number_rows(new, start).checkpoint()
+        start = existing.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
+        numbered = number_rows(new, start)
         numbered.select(*S.INDICATORS.names).write.mode("append").partitionBy("execution_id").parquet(
             self.path("indicators"))
-        return numbered.select(*S.INDICATORS.names)
 
     # ---- querying --------------------------------------------------------------------
 
@@ -109,8 +118,20 @@ class Warehouse:
         return out.toDF(*columns) if columns else out
 
 
-def number_rows(new: DataFrame, start: int) -> DataFrame:
-    """Give each new fact row a distinct id above ``start``.
+def run_concurrently(actions) -> None:
+    """Run independent Spark actions as concurrent jobs; the first error propagates."""
+    actions = list(actions)
+    if len(actions) <= 1:
+        for act in actions:
+            act()
+        return
+    with ThreadPoolExecutor(max_workers=min(8, len(actions))) as pool:
+        for fut in [pool.submit(act) for act in actions]:
+            fut.result()
+
+
+def number_rows(new: DataFrame, start) -> DataFrame:
+    """Give each new fact row a distinct id above ``start`` (a number or a scalar column).
 
     Rows are numbered within their (execution, report, client) group, ordered by
     provider and day, and each group is offset by the sizes of the groups before it.
@@ -123,6 +144,7 @@ def number_rows(new: DataFrame, start: int) -> DataFrame:
     sizes = new.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    return ranked.join(broadcast_if_small(offsets), group).withColumn(
-        "id", (F.lit(start) + F.col("_off") + F.col("_rn")).cast("long")
+    start = start if isinstance(start, Column) else F.lit(start)
+    return ranked.join(offsets, group).withColumn(
+        "id", (start + F.col("_off") + F.col("_rn")).cast("long")
     ).drop("_rn", "_off")

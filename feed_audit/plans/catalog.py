@@ -382,7 +382,7 @@ def append_facts(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_
     facts = ST.fact_indicators(ST.assign_keys(flagged, reg, run_clock(run_ts))).checkpoint()
     wh.append_facts(facts)
     wh.append_facts(facts)
-    return wh.table("indicators")
+    return wh.table("indicators").select("id", *S.FACT_COLUMNS)
 
 
 def rerun_same_execution(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:

@@ -37,24 +37,34 @@ from feed_audit.sources import schemas as S
 LOOKBACK_DAYS = 20
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The feeds, scrape log, configuration and registries of one source folder."""
+    """The feeds, scrape log, configuration and registries of one source folder.
 
-    spark: SparkSession
-    source_dir: str
+    Each table is read (and its stored schema checked) once per instance.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.spark = spark
+        self.source_dir = source_dir
+        self._tables: dict[str, DataFrame] = {}
+
+    def _read(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = RD.read_source(self.spark, self.source_dir, name)
+        return self._tables[name]
 
     def facts(self, report: ReportDefinition) -> DataFrame:
-        return RD.read_source(self.spark, self.source_dir, report.source_table)
+        return self._read(report.source_table)
 
     def scrape_log(self) -> DataFrame:
-        return RD.scan_scrape_log(self.spark, self.source_dir)
+        return self._read("scrape_log").select(
+            "client", "scrape_id", "config_report_id", "report_start_date", "report_end_date", "status")
 
     def report_config(self) -> DataFrame:
-        return RD.read_report_config(self.spark, self.source_dir)
+        return self._read("report_config")
 
     def registries(self) -> dict[str, DataFrame]:
-        return RD.read_registries(self.spark, self.source_dir)
+        return {name: self._read(name) for name in ("client_ids", "provider_ids", "report_ids")}
 
 
 def selected_runs(src: Sources, run_ts: datetime, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -115,15 +125,17 @@ def load_star_schema(spark: SparkSession, wh: Warehouse, flagged: DataFrame, reg
     run_ts = run_clock(run_ts)
     ST.require_valid_registries(registries)
     wh.create()
-    keyed = ST.assign_keys(flagged, registries, run_ts).checkpoint()
-    wh.insert_if_absent("daily", ST.dim_daily(keyed))
-    wh.insert_if_absent("clients", ST.dim_clients(keyed))
-    wh.insert_if_absent("reports", ST.dim_reports(keyed))
-    wh.insert_if_absent("providers", ST.dim_providers(keyed))
-    wh.insert_if_absent("executions", ST.dim_executions(spark, run_ts))
+    keyed = ST.assign_keys(flagged, registries, run_ts)
+    wh.insert_dimensions({
+        "daily": ST.dim_daily(keyed),
+        "clients": ST.dim_clients(keyed),
+        "reports": ST.dim_reports(keyed),
+        "providers": ST.dim_providers(keyed),
+        "executions": ST.dim_executions(spark, run_ts),
+    })
     facts = ST.fact_indicators(keyed)
     if load_facts:
-        wh.append_facts(facts)
+        wh.append_facts(facts, [execution_id(run_ts)])
     return facts
 
 
@@ -157,7 +169,6 @@ def run_report(spark: SparkSession, source_dir: str, warehouse_root: str, output
     exec_id = execution_id(run_ts)
     src = Sources(spark, source_dir)
     registries = src.registries()
-    ST.require_valid_registries(registries)
 
     attached = selected_runs(src, run_ts, lookback_days)
     facts_in = src.facts(report)

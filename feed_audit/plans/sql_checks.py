@@ -316,6 +316,16 @@ SELECT measure, COUNT(value) AS n, AVG(value) AS mean, stddev_samp(value) AS std
        MAX(value) AS max
 FROM long GROUP BY measure"""
 
+PREVIEW_RAW = f"""
+SELECT CAST(row_number() OVER (ORDER BY daily NULLS FIRST, scrapper_pos_qty NULLS FIRST,
+                                        scrapper_pos_sales NULLS FIRST) AS INTEGER) AS position, *
+FROM ({RAW_SELLOUT_EXPORT})
+ORDER BY position LIMIT 10"""
+
+QUERY_WAREHOUSE = _ALL + """
+SELECT client, report_type, COUNT(*) AS flagged_days, SUM(scrapper_rows) AS rows
+FROM keyed GROUP BY client, report_type"""
+
 SELLOUT_TOTALS_STREAM = DAILY_TOTALS_SELLOUT
 INVENTORY_TOTALS_STREAM = DAILY_TOTALS_INVENTORY
 SELLOUT_FLAGS_STREAM = SELLOUT_DAYS_TO_RESCRAPE
@@ -375,6 +385,8 @@ BY_QUERY = {
     "grand_totals": GRAND_TOTALS,
     "reconcile_load": RECONCILE_LOAD,
     "raw_daily_totals": RAW_DAILY_TOTALS,
+    "preview_raw": PREVIEW_RAW,
+    "query_warehouse": QUERY_WAREHOUSE,
     "profile_daily_totals": PROFILE_DAILY_TOTALS,
     "sellout_totals_stream": SELLOUT_TOTALS_STREAM,
     "inventory_totals_stream": INVENTORY_TOTALS_STREAM,
