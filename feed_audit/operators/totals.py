@@ -44,6 +44,36 @@ def daily_totals(rows: DataFrame, report: ReportDefinition) -> DataFrame:
     )
 
 
+def run_day_totals(rows: DataFrame, report: ReportDefinition) -> DataFrame:
+    """Sums and row count per (client, provider, valid day, run), in the source types.
+
+    Summing these again per (client, provider, day) gives exactly ``daily_totals``, so
+    one pass over the feed serves both the totals and the per-run breakdown.
+    """
+    return (
+        rows.withColumn("_day", parse_day("daily"))
+        .where(F.col("_day").isNotNull())
+        .groupBy("client", "provider", "_day", "scrape_id")
+        .agg(*[F.sum(src).alias(src) for src, _ in report.measures], F.count(F.lit(1)).alias("n_rows"))
+    )
+
+
+def daily_totals_from_runs(per_run: DataFrame, report: ReportDefinition) -> DataFrame:
+    """``daily_totals`` from the per-run sums of ``run_day_totals``."""
+    sums = [
+        F.coalesce(F.sum(src), F.lit(0)).cast("double").alias(dst)
+        for src, dst in report.measures
+    ]
+    return (
+        per_run.groupBy("client", "provider", "_day")
+        .agg(*sums, F.sum("n_rows").cast("double").alias(ROWS))
+        .select(
+            F.lit(report.report_type).alias("report_type"), "client", "provider",
+            day_label("_day").alias("daily"), *report.metrics,
+        )
+    )
+
+
 def validate_day_labels(facts: DataFrame, report: ReportDefinition) -> DataFrame:
     """Rows whose day label is missing, blank, malformed or impossible, with the reason.
 
@@ -97,14 +127,13 @@ def scrape_row_counts(facts: DataFrame, attached: DataFrame, report: ReportDefin
     )
 
 
-def flagged_day_sources(rows: DataFrame, flagged: DataFrame, report: ReportDefinition) -> DataFrame:
+def flagged_day_sources(per_run: DataFrame, flagged: DataFrame, report: ReportDefinition) -> DataFrame:
     """For each flagged day of ``report``, the runs whose rows make up its totals.
 
-    ``rows`` are the selected runs' fact rows with provider (``rows_with_provider``);
-    ``flagged`` holds report_type, client, provider, daily. One row per flagged day and
-    contributing run, with its row count; the counts of one day sum to its
-    ``scrapper_rows``. The flagged days are few and are broadcast after a size check,
-    so rows of unflagged days are dropped before the only shuffle.
+    ``per_run`` is ``run_day_totals`` of the selected runs' rows; ``flagged`` holds
+    report_type, client, provider and daily. One row per flagged day and contributing
+    run with its row count; the counts of one day sum to its ``scrapper_rows``. Both
+    sides are small (runs times days), so the feed is not read again.
     """
     keys = (
         flagged.where(F.col("report_type") == report.report_type)
@@ -112,9 +141,7 @@ def flagged_day_sources(rows: DataFrame, flagged: DataFrame, report: ReportDefin
         .distinct()
     )
     return (
-        rows.select("client", "provider", "scrape_id", parse_day("daily").alias("_day"))
-        .join(broadcast_if_small(keys), ["client", "provider", "_day"])
-        .groupBy("report_type", "client", "provider", "_day", "scrape_id")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select("report_type", "client", "provider", day_label("_day").alias("daily"), "scrape_id", "n_rows")
+        per_run.join(keys, ["client", "provider", "_day"])
+        .select("report_type", "client", "provider", day_label("_day").alias("daily"), "scrape_id",
+                F.col("n_rows").cast("long").alias("n_rows"))
     )

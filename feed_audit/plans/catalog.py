@@ -183,13 +183,15 @@ def scrape_row_counts(spark: SparkSession, source_dir: str, run_ts: datetime = A
 
 
 def flagged_day_sources(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
+    """Runs behind each flagged day, from one pass over each feed."""
     src = _src(spark, source_dir)
     ts = run_clock(run_ts)
     attached = P.selected_runs(src, ts)
-    flagged = P.suspicious_days(src, ts)
-    parts = [
-        T.flagged_day_sources(X.rows_with_provider(src.facts(r), attached, r), flagged, r) for r in REPORTS
-    ]
+    parts = []
+    for r in REPORTS:
+        per_run = T.run_day_totals(X.rows_with_provider(src.facts(r), attached, r), r).checkpoint()
+        flagged = O.days_to_rescrape(T.daily_totals_from_runs(per_run, r), r)
+        parts.append(T.flagged_day_sources(per_run, flagged, r))
     return parts[0].unionByName(parts[1])
 
 

@@ -2,7 +2,14 @@ from datetime import date
 
 
 from feed_audit.operators import extract as X
-from feed_audit.operators.totals import daily_totals, flagged_day_sources, scrape_row_counts, validate_day_labels
+from feed_audit.operators.totals import (
+    daily_totals,
+    daily_totals_from_runs,
+    flagged_day_sources,
+    run_day_totals,
+    scrape_row_counts,
+    validate_day_labels,
+)
 from feed_audit.reports import SELLOUT
 from feed_audit.sources import schemas as S
 
@@ -78,7 +85,10 @@ def test_daily_totals_rules(spark):
               for r in scrape_row_counts(facts, attached, SELLOUT).collect()}
     assert counts == {("A", 1): (8, 3, "2026/12/10", "2026/12/31"), ("B", 1): (0, 0, None, None)}
     flagged = spark.createDataFrame([("SELLOUT", "A", "P", "2026/12/10")], "report_type string, client string, provider string, daily string")
-    src = [tuple(r) for r in flagged_day_sources(rows, flagged, SELLOUT).collect()]
+    per_run = run_day_totals(rows, SELLOUT)
+    src = [tuple(r) for r in flagged_day_sources(per_run, flagged, SELLOUT).collect()]
+    same = sorted(tuple(r) for r in daily_totals_from_runs(per_run, SELLOUT).collect())
+    assert same == got
     assert src == [("SELLOUT", "A", "P", "2026/12/10", 1, 3)]
 
 
