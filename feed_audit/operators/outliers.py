@@ -118,13 +118,12 @@ def flag_days(totals: DataFrame, report: ReportDefinition, k: float = FENCE_K) -
     day; ``passes`` is the KPI gate.
     """
     w = Window.partitionBy(*SERIES)
-    flagged = totals.withColumns({f"out_{m}": _outlier(m, w, k) for m in report.metrics})
-    kpi_day = _any(f"out_{m}" for m in report.kpis)
-    rows_day = F.col(f"out_{report.metrics[-1]}")
-    return flagged.withColumns({
-        "kpi_outlier": F.bool_or(kpi_day).over(w),
-        "rows_outlier": F.bool_or(rows_day).over(w),
-    }).withColumn("passes", F.col("kpi_outlier"))
+    flagged = totals.select("*", *[_outlier(m, w, k).alias(f"out_{m}") for m in report.metrics])
+    kpi = F.bool_or(_any(f"out_{m}" for m in report.kpis)).over(w)
+    return flagged.select(
+        "*", kpi.alias("kpi_outlier"), F.bool_or(F.col(f"out_{report.metrics[-1]}")).over(w).alias("rows_outlier"),
+        kpi.alias("passes"),
+    )
 
 
 def kpi_gate(totals: DataFrame, report: ReportDefinition, k: float = FENCE_K) -> DataFrame:

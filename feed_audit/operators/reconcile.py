@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feed_audit.functions.expressions import within_tolerance
@@ -88,39 +88,40 @@ def unexpected_days(loaded: DataFrame, computed_days: DataFrame) -> DataFrame:
     return loaded.select("daily").distinct().join(computed_days.select("daily").distinct(), "daily", "left_anti")
 
 
-def reconcile_load(spark: SparkSession, computed: DataFrame, wh: Warehouse, execution_id: int,
-                   report_id: int, computed_days: DataFrame, tolerance: float = 0.2) -> DataFrame:
+def reconcile_load(computed: DataFrame, wh: Warehouse, execution_id: int, report_id: int,
+                   tolerance: float = 0.2) -> DataFrame:
     """Five checks of one run's load: four measure totals and day containment.
 
-    ``computed`` are the run's fact rows as computed, ``computed_days`` its flagged day
-    labels. Each measure passes when the loaded total is within ``tolerance`` of the
-    computed one, relative to the computed side; ``days`` passes when every loaded day
-    was computed.
+    ``computed`` holds the run's flagged days as computed, with ``daily`` and the four
+    measures. Each measure passes when the loaded total is within ``tolerance`` of the
+    computed one, relative to the computed side; ``days`` compares the numbers of
+    distinct days and passes when every loaded day was computed (a computed day never
+    loaded passes). Both sides meet in one union, summed per day and then overall.
     """
-    loaded_facts = facts_of(wh.table("indicators"), execution_id, report_id)
-    totals = grand_totals(computed, loaded_facts)
-    pairs = totals.agg(*[
-        F.struct(
-            F.lit(key).alias("check"),
-            F.max(F.when(F.col("side") == "computed", F.col(key))).alias("computed"),
-            F.max(F.when(F.col("side") == "loaded", F.col(key))).alias("loaded"),
-        ).alias(key)
+    loaded = facts_of(wh.table("indicators"), execution_id, report_id).join(_daily_labels(wh), "daily_id")
+    both = computed.select("daily", *S.MEASURES, F.lit(True).alias("_c")).unionByName(
+        loaded.select("daily", *S.MEASURES, F.lit(False).alias("_c")))
+    per_day = both.groupBy("daily").agg(
+        *[F.sum(F.when(F.col("_c"), F.col(src))).alias(f"c_{key}") for key, src in CHECKED.items()],
+        *[F.sum(F.when(~F.col("_c"), F.col(src))).alias(f"l_{key}") for key, src in CHECKED.items()],
+        F.bool_or("_c").alias("c"),
+        F.bool_or(~F.col("_c")).alias("l"),
+    )
+    overall = per_day.agg(
+        *[F.coalesce(F.sum(f"{side}_{key}"), F.lit(0.0)).cast("double").alias(f"{side}_{key}")
+          for key in CHECKED for side in ("c", "l")],
+        F.count_if("c").cast("double").alias("c_days"),
+        F.count_if("l").cast("double").alias("l_days"),
+        (F.count_if(F.col("l") & ~F.col("c")) == 0).alias("days_ok"),
+    )
+    checks = [
+        F.struct(F.lit(key).alias("check"), F.col(f"c_{key}").alias("computed"), F.col(f"l_{key}").alias("loaded"),
+                 within_tolerance(f"l_{key}", f"c_{key}", tolerance).alias("passed"))
         for key in CHECKED
-    ])
-    measure_checks = pairs.select(F.explode(F.array(*[F.col(k) for k in CHECKED])).alias("c")).select(
-        "c.check", "c.computed", "c.loaded"
-    ).withColumn("passed", within_tolerance("loaded", "computed", tolerance))
-
-    loaded = loaded_days(wh, execution_id, report_id)
-    both = computed_days.select("daily", F.lit(True).alias("_c"), F.lit(False).alias("_l")).unionByName(
-        loaded.select("daily", F.lit(False).alias("_c"), F.lit(True).alias("_l")))
-    per_day = both.groupBy("daily").agg(F.bool_or("_c").alias("c"), F.bool_or("_l").alias("l"))
-    day_check = per_day.agg(
-        F.count_if("c").cast("double").alias("computed"),
-        F.count_if("l").cast("double").alias("loaded"),
-        (F.count_if(F.col("l") & ~F.col("c")) == 0).alias("passed"),
-    ).select(F.lit("days").alias("check"), "computed", "loaded", "passed")
-    return measure_checks.unionByName(day_check)
+    ]
+    checks.append(F.struct(F.lit("days").alias("check"), F.col("c_days").alias("computed"),
+                           F.col("l_days").alias("loaded"), F.col("days_ok").alias("passed")))
+    return overall.select(F.explode(F.array(*checks)).alias("c")).select("c.*")
 
 
 def require_passed(checks: DataFrame) -> list:

@@ -40,28 +40,22 @@ def validate_registries(registries: dict[str, DataFrame]) -> DataFrame:
 
     One row per offending registry row: registry, name, id and problem, which is
     ``name_repeated`` when its name occurs in several rows, else ``id_repeated`` when
-    its id does.
+    its id does. The three registries are checked in one plan.
     """
-    parts = []
-    for table, (name_col, id_col) in REGISTRIES.items():
-        reg = registries[table].select(F.col(name_col).alias("name"), F.col(id_col).cast("int").alias("id"))
-        by_name = Window.partitionBy("name")
-        by_id = Window.partitionBy("id")
-        parts.append(
-            reg.withColumn("_n", F.count(F.lit(1)).over(by_name))
-            .withColumn("_i", F.count(F.lit(1)).over(by_id))
-            .where((F.col("_n") > 1) | (F.col("_i") > 1))
-            .select(
-                F.lit(table).alias("registry"),
-                "name",
-                "id",
-                F.when(F.col("_n") > 1, F.lit("name_repeated")).otherwise(F.lit("id_repeated")).alias("problem"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    regs = [
+        registries[table].select(F.lit(table).alias("registry"), F.col(name_col).alias("name"),
+                                 F.col(id_col).cast("int").alias("id"))
+        for table, (name_col, id_col) in REGISTRIES.items()
+    ]
+    reg = regs[0].unionByName(regs[1]).unionByName(regs[2])
+    n_name = F.count(F.lit(1)).over(Window.partitionBy("registry", "name"))
+    n_id = F.count(F.lit(1)).over(Window.partitionBy("registry", "id"))
+    return (
+        reg.select("registry", "name", "id", n_name.alias("_n"), n_id.alias("_i"))
+        .where((F.col("_n") > 1) | (F.col("_i") > 1))
+        .select("registry", "name", "id",
+                F.when(F.col("_n") > 1, F.lit("name_repeated")).otherwise(F.lit("id_repeated")).alias("problem"))
+    )
 
 
 def require_valid_registries(registries: dict[str, DataFrame]) -> None:

@@ -358,20 +358,19 @@ def _sellout_sides(spark: SparkSession, source_dir: str, run_ts: datetime):
     wh = new_warehouse(spark)
     result = run_into(spark, source_dir, wh, SELLOUT, run_ts)
     reg = RD.read_registries(spark, source_dir)
-    computed = ST.fact_indicators(ST.assign_keys(result.flagged, reg, run_clock(run_ts)))
-    return wh, result, computed
+    keyed = ST.assign_keys(result.flagged, reg, run_clock(run_ts))
+    return wh, result, keyed
 
 
 def grand_totals(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
-    wh, result, computed = _sellout_sides(spark, source_dir, run_ts)
+    wh, result, keyed = _sellout_sides(spark, source_dir, run_ts)
     loaded = R.facts_of(wh.table("indicators"), result.execution_id, result.report_id)
-    return R.grand_totals(computed, loaded)
+    return R.grand_totals(ST.fact_indicators(keyed), loaded)
 
 
 def reconcile_load(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
-    wh, result, computed = _sellout_sides(spark, source_dir, run_ts)
-    return R.reconcile_load(spark, computed, wh, result.execution_id, result.report_id,
-                            result.flagged.select("daily"))
+    wh, result, keyed = _sellout_sides(spark, source_dir, run_ts)
+    return R.reconcile_load(keyed, wh, result.execution_id, result.report_id)
 
 
 def append_facts(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS,

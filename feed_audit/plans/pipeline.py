@@ -27,7 +27,7 @@ from feed_audit.operators import outliers as O
 from feed_audit.operators import reconcile as R
 from feed_audit.operators import star as ST
 from feed_audit.operators.totals import daily_totals, validate_day_labels
-from feed_audit.operators.warehouse import Warehouse
+from feed_audit.operators.warehouse import Warehouse, run_concurrently
 from feed_audit.reports import INVENTORY, SELLOUT, ReportDefinition
 from feed_audit.session import run_clock
 from feed_audit.sources import csv_io
@@ -97,9 +97,10 @@ def days_to_rescrape(src: Sources, report: ReportDefinition, run_ts: datetime,
 
 def as_load_rows(flagged: DataFrame, report: ReportDefinition) -> DataFrame:
     """Flagged days of ``report`` with report_type and all four measures (missing ones 0)."""
-    return ST.fill_missing_measures(
-        flagged.withColumn("report_type", F.lit(report.report_type)), report.missing_measures
-    ).select("report_type", "client", "provider", "daily", *S.MEASURES)
+    return flagged.select(
+        F.lit(report.report_type).alias("report_type"), "client", "provider", "daily",
+        *[F.col(m) if m in report.metrics else F.lit(0.0).alias(m) for m in S.MEASURES],
+    )
 
 
 def suspicious_days(src: Sources, run_ts: datetime, reports: tuple[ReportDefinition, ...] = (SELLOUT, INVENTORY),
@@ -113,17 +114,19 @@ def suspicious_days(src: Sources, run_ts: datetime, reports: tuple[ReportDefinit
 
 
 def load_star_schema(spark: SparkSession, wh: Warehouse, flagged: DataFrame, registries: dict[str, DataFrame],
-                     run_ts: datetime, load_facts: bool = True) -> DataFrame:
+                     run_ts: datetime, load_facts: bool = True, check_registries: bool = True) -> DataFrame:
     """Load one run's flagged days (with all four measures) into the star schema.
 
     Missing tables are created, registries are checked to be one to one, then the
     five dimensions get their new keys (existing keys are never updated) and the facts
     are appended last, once per natural key. The execution is recorded even when
     nothing is flagged. ``load_facts=False`` stops after the dimensions, as a run
-    interrupted there would. Any error propagates. Returns this run's fact rows.
+    interrupted there would. Any error propagates. Returns the flagged days with their
+    keys (see ``star.assign_keys``).
     """
     run_ts = run_clock(run_ts)
-    ST.require_valid_registries(registries)
+    if check_registries:
+        ST.require_valid_registries(registries)
     wh.create()
     keyed = ST.assign_keys(flagged, registries, run_ts)
     wh.insert_dimensions({
@@ -133,10 +136,9 @@ def load_star_schema(spark: SparkSession, wh: Warehouse, flagged: DataFrame, reg
         "providers": ST.dim_providers(keyed),
         "executions": ST.dim_executions(spark, run_ts),
     })
-    facts = ST.fact_indicators(keyed)
     if load_facts:
-        wh.append_facts(facts, [execution_id(run_ts)])
-    return facts
+        wh.append_facts(ST.fact_indicators(keyed), [execution_id(run_ts)])
+    return keyed
 
 
 @dataclass
@@ -157,45 +159,60 @@ def run_report(spark: SparkSession, source_dir: str, warehouse_root: str, output
                load_facts: bool = True) -> RunResult:
     """One whole quality run of ``report`` at ``run_ts`` (now when not given).
 
-    Writes, under a new folder ``output_dir/<execution>-<report>-<tag>``: the quarantined rows with an
-    invalid day label (Parquet), the raw extract (CSV: daily and the measures) and the
-    sorted results report (CSV). Loads the warehouse at ``warehouse_root``, then
-    reconciles the load and raises ``LoadCheckFailed`` before any report is written if
-    a check fails. Returns the results report of this execution and report type.
-    ``load_facts=False`` stops after the dimensions, as a run interrupted there would,
-    leaving the checks and the report to the run that resumes it.
+    Writes, under a new folder ``output_dir/<execution>-<report>-<tag>``: the
+    quarantined rows with an invalid day label (Parquet), the raw extract (CSV: daily
+    and the measures) and the sorted results report (CSV). Loads the warehouse at
+    ``warehouse_root``, then reconciles the load and raises ``LoadCheckFailed`` before
+    any report is written if a check fails. Returns the results report of this
+    execution and report type. ``load_facts=False`` stops after the dimensions, as a
+    run interrupted there would, leaving the checks and the report to the run that
+    resumes it.
+
+    The window's selected runs are checkpointed first (one row per run). The
+    quarantine, the raw export and the flagged days then read the feed in independent
+    jobs, submitted together with the registry check and the table creation.
     """
     run_ts = run_clock(run_ts)
     exec_id = execution_id(run_ts)
     src = Sources(spark, source_dir)
     registries = src.registries()
+    wh = Warehouse(spark, warehouse_root)
 
-    attached = selected_runs(src, run_ts, lookback_days)
+    attached = selected_runs(src, run_ts, lookback_days).checkpoint()
     facts_in = src.facts(report)
     rows = X.rows_with_provider(facts_in, attached, report)
     out = f"{output_dir.rstrip('/')}/{exec_id}-{report.report_type.lower()}-{uuid.uuid4().hex[:8]}"
     quarantine = f"{out}/quarantine"
     raw_csv = f"{out}/raw_extract.csv"
     results_csv = f"{out}/results.csv"
-
-    validate_day_labels(X.semi_join_scrapes(facts_in, attached, report), report) \
-        .write.mode("errorifexists").parquet(quarantine)
-    csv_io.export_raw_csv(
-        rows.select("daily", *[F.col(s).cast("double").alias(d) for s, d in report.measures]),
-        raw_csv, report.raw_export_schema)
-
-    flagged = as_load_rows(
-        O.days_to_rescrape(daily_totals(rows, report), report).drop("report_type"), report
-    ).checkpoint()
-
-    wh = Warehouse(spark, warehouse_root)
-    facts = load_star_schema(spark, wh, flagged, registries, run_ts, load_facts=load_facts)
-    report_id = report_id_of(registries, report)
+    flagged_plan = as_load_rows(
+        O.days_to_rescrape(daily_totals(rows, report), report).drop("report_type"), report)
+    found: dict[str, object] = {}
+
+    def flag() -> None:
+        found["flagged"] = flagged_plan.checkpoint()
+
+    def identify() -> None:
+        found["report_id"] = report_id_of(registries, report)
+
+    run_concurrently([
+        lambda: validate_day_labels(X.semi_join_scrapes(facts_in, attached, report), report)
+        .write.mode("errorifexists").parquet(quarantine),
+        lambda: csv_io.export_raw_csv(
+            rows.select("daily", *[F.col(s).cast("double").alias(d) for s, d in report.measures]),
+            raw_csv, report.raw_export_schema),
+        flag,
+        identify,
+        lambda: ST.require_valid_registries(registries),
+        wh.create,
+    ])
+    flagged, report_id = found["flagged"], found["report_id"]
+
+    keyed = load_star_schema(spark, wh, flagged, registries, run_ts, load_facts=load_facts,
+                             check_registries=False)
     if not load_facts:
         return RunResult(None, [], flagged, exec_id, report_id, raw_csv, None, quarantine)
-    checks = R.require_passed(
-        R.reconcile_load(spark, facts, wh, exec_id, report_id, flagged.select("daily"), tolerance)
-    )
+    checks = R.require_passed(R.reconcile_load(keyed, wh, exec_id, report_id, tolerance))
     result = run_results(wh, exec_id, report_id)
     csv_io.export_results_csv(result, results_csv)
     return RunResult(result, checks, flagged, exec_id, report_id, raw_csv, results_csv, quarantine)

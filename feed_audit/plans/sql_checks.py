@@ -338,6 +338,55 @@ WHERE false"""
 
 RERUN_SAME_EXECUTION = _ALL + f"\nSELECT {_FACTS} FROM keyed WHERE report_type = 'SELLOUT'"
 
+# The 09:30 sell-out run of every morning from 2026-12-20 to 2026-12-30, each with its
+# own window and execution id; the run day ``rd`` is carried through every step.
+BACKFILL_DAILY_RUNS = f"""
+WITH run_days AS (
+  SELECT CAST(d AS DATE) AS rd FROM generate_series(DATE '2026-12-20', DATE '2026-12-30', INTERVAL 1 DAY) t(d)
+),
+runs AS (
+  SELECT DISTINCT rd, client, scrape_id, config_report_id FROM scrape_log, run_days
+  WHERE report_start_date BETWEEN rd - 21 AND rd - 1 OR report_end_date BETWEEN rd - 21 AND rd - 1
+),
+attached AS (
+  SELECT DISTINCT r.rd, r.client, r.scrape_id, c.provider
+  FROM runs r JOIN report_config c ON c.client = r.client AND c.config_report_id = r.config_report_id
+  WHERE c.report_type = 'SELLOUT'
+),
+rows_p AS (
+  SELECT a.rd, f.client, a.provider, {_day('f.daily')} AS day, f.pos_qty, f.pos_sales
+  FROM sellout_rows f JOIN attached a ON a.client = f.client AND a.scrape_id = f.scrape_id
+),
+totals AS (
+  SELECT rd, client, provider, day, CAST(COALESCE(SUM(pos_qty), 0) AS DOUBLE) AS q,
+         CAST(COALESCE(SUM(pos_sales), 0) AS DOUBLE) AS s, CAST(COUNT(*) AS DOUBLE) AS n
+  FROM rows_p WHERE day IS NOT NULL GROUP BY rd, client, provider, day
+),
+long AS (
+  SELECT rd, client, provider, day, 'q' AS m, q AS v FROM totals
+  UNION ALL SELECT rd, client, provider, day, 's', s FROM totals
+  UNION ALL SELECT rd, client, provider, day, 'n', n FROM totals
+),
+fences AS (
+  SELECT rd, client, provider, m, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3
+  FROM long GROUP BY rd, client, provider, m
+),
+bounds AS (
+  SELECT *, CASE WHEN q1 - 3 * (q3 - q1) > 0 THEN q1 - 3 * (q3 - q1) ELSE 1.0 END AS lo, q3 + 3 * (q3 - q1) AS hi
+  FROM fences
+),
+outs AS (
+  SELECT l.* FROM long l JOIN bounds b USING (rd, client, provider, m) WHERE l.v < b.lo OR l.v > b.hi
+),
+gate AS (SELECT DISTINCT rd, client, provider FROM outs WHERE m <> 'n'),
+keys AS (SELECT DISTINCT o.rd, o.client, o.provider, o.day FROM outs o JOIN gate USING (rd, client, provider))
+SELECT CAST(strftime(t.rd, '%Y%m%d') || '0930' AS BIGINT) AS execution_id, r.report_id, c.client_id, p.provider_id,
+       CAST(strftime(t.day, '%Y%m%d') AS BIGINT) AS daily_id, t.q AS scrapper_pos_qty, t.s AS scrapper_pos_sales,
+       0.0 AS scrapper_curr_on_hand_qty, t.n AS scrapper_rows
+FROM totals t JOIN keys USING (rd, client, provider, day)
+JOIN client_ids c USING (client) JOIN provider_ids p USING (provider)
+JOIN report_ids r ON r.report_type = 'SELLOUT'"""
+
 # Query name -> statement, for the jobs whose result SQL can state exactly.
 BY_QUERY = {
     "scan_sellout": SCAN_SELLOUT,
@@ -393,4 +442,5 @@ BY_QUERY = {
     "sellout_flags_stream": SELLOUT_FLAGS_STREAM,
     "sellout_run_quiet_window": SELLOUT_RUN_QUIET_WINDOW,
     "rerun_same_execution": RERUN_SAME_EXECUTION,
+    "backfill_daily_runs": BACKFILL_DAILY_RUNS,
 }

@@ -63,20 +63,20 @@ def _one_csv(folder: str) -> str:
 def test_damaged_load_fails_reconciliation(spark, sf0001, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     result = P.run_report(spark, sf0001, wh.root, f"{scratch}/out", SELLOUT, RUN)
-    computed = ST.fact_indicators(ST.assign_keys(result.flagged, P.Sources(spark, sf0001).registries(), RUN))
+    computed = ST.assign_keys(result.flagged, P.Sources(spark, sf0001).registries(), RUN)
     # made-up damage: a fact for a day that was never computed
     wh.insert_if_absent("daily", spark.createDataFrame([(20270201, "2027/02/01", 2027, 2, 1)], S.DAILY))
     extra = spark.createDataFrame([(202612300930, 1, 1, 1, 20270201, 0.0, 0.0, 0.0, 1.0)],
                                   S.schema(*[(n, S.INDICATORS[n].dataType) for n in S.FACT_COLUMNS]))
     wh.append_facts(extra)
-    checks = {r["check"]: r for r in R.reconcile_load(spark, computed, wh, 202612300930, 1, result.flagged.select("daily")).collect()}
+    checks = {r["check"]: r for r in R.reconcile_load(computed, wh, 202612300930, 1).collect()}
     assert checks["days"]["passed"] is False
     assert [r.daily for r in R.unexpected_days(R.loaded_days(wh), result.flagged.select("daily")).collect()] == ["2027/02/01"]
     with pytest.raises(R.LoadCheckFailed):
-        R.require_passed(R.reconcile_load(spark, computed, wh, 202612300930, 1, result.flagged.select("daily")))
+        R.require_passed(R.reconcile_load(computed, wh, 202612300930, 1))
     # loaded totals 25% above the computed ones fail; the other direction within 20% passes
     scaled = computed.withColumns({m: F.col(m) * 0.8 for m in S.MEASURES})
-    bad = {r["check"]: r["passed"] for r in R.reconcile_load(spark, scaled, wh, 202612300930, 1, result.flagged.select("daily")).collect()}
+    bad = {r["check"]: r["passed"] for r in R.reconcile_load(scaled, wh, 202612300930, 1).collect()}
     assert bad["pos_qty"] is False and bad["rows"] is False
 
 
