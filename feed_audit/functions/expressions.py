@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 # Characters stripped from both ends of a day label: space, tab, carriage return, line feed.
 LABEL_SPACE = " \t\r\n"
-_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
-_DAY_SHAPE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
 DAY_FORMAT = "yyyy/MM/dd"
 RUN_LABEL_FORMAT = "yyyy/MM/dd-HH:mm"
 
@@ -23,8 +21,17 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_label(c: Column | str) -> Column:
-    """Remove surrounding spaces, tabs, CR and LF (``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove surrounding spaces, tabs, CR and LF (plain ``trim`` only removes spaces)."""
+    return F.btrim(_col(c), F.lit(LABEL_SPACE))
+
+
+def has_day_shape(label: Column) -> Column:
+    """True when ``label`` is four ASCII digits, slash, two digits, slash, two digits.
+
+    Every digit is mapped to one letter and the result compared with the pattern, which
+    costs far less per row than a regular expression.
+    """
+    return F.translate(label, "0123456789", "dddddddddd") == F.lit("dddd/dd/dd")
 
 
 def parse_day(c: Column | str) -> Column:
@@ -34,7 +41,7 @@ def parse_day(c: Column | str) -> Column:
     (``2026/11/31``) give null rather than an error.
     """
     label = strip_label(c)
-    return F.when(label.rlike(_DAY_SHAPE), F.try_to_date(label, DAY_FORMAT))
+    return F.when(has_day_shape(label), F.try_to_date(label, DAY_FORMAT))
 
 
 def day_problem(c: Column | str) -> Column:
@@ -48,7 +55,7 @@ def day_problem(c: Column | str) -> Column:
     return (
         F.when(raw.isNull(), F.lit("missing"))
         .when(label == "", F.lit("blank"))
-        .when(~label.rlike(_DAY_SHAPE), F.lit("format"))
+        .when(~has_day_shape(label), F.lit("format"))
         .when(F.try_to_date(label, DAY_FORMAT).isNull(), F.lit("impossible"))
     )
 
