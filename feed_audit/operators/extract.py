@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feed_audit.operators.sizing import broadcast_if_small
+from feed_audit.operators.sizing import reduce_to
 from feed_audit.reports import ReportDefinition
 
 RUN_KEY = ["client", "scrape_id"]
@@ -73,7 +73,8 @@ def runs_of(attached: DataFrame, report: ReportDefinition) -> DataFrame:
 def semi_join_scrapes(facts: DataFrame, attached: DataFrame, report: ReportDefinition) -> DataFrame:
     """Fact rows written by a selected run of ``report``, each once however many providers claim it."""
     runs = runs_of(attached, report).select(*RUN_KEY).distinct()
-    return facts.join(broadcast_if_small(runs), RUN_KEY, "left_semi")
+    facts, runs = reduce_to(facts, runs, "scrape_id")
+    return facts.join(runs, RUN_KEY, "left_semi")
 
 
 def rows_with_provider(facts: DataFrame, attached: DataFrame, report: ReportDefinition) -> DataFrame:
@@ -82,11 +83,13 @@ def rows_with_provider(facts: DataFrame, attached: DataFrame, report: ReportDefi
     Measures keep their source types so that daily sums stay exact. The selected runs
     are a bounded lookup (one row per run in the window) and are broadcast after a
     size check, so the large side is never shuffled for this join and a run holding a
-    large share of all rows causes no skew here.
+    large share of all rows causes no skew here. The scan is first limited to the
+    selected runs' id range, so files clustered by run skip other runs' row groups.
     """
     measures = [src for src, _ in report.measures]
     cols = [report.row_id, *RUN_KEY, "daily", *measures]
-    return facts.select(*cols).join(broadcast_if_small(runs_of(attached, report)), RUN_KEY)
+    facts, runs = reduce_to(facts.select(*cols), runs_of(attached, report), "scrape_id")
+    return facts.join(runs, RUN_KEY)
 
 
 def extract(facts: DataFrame, attached: DataFrame, report: ReportDefinition) -> DataFrame:

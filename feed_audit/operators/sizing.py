@@ -11,6 +11,7 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 _checked: dict[tuple[int, int], bool] = {}
+_ranges: dict[tuple[int, str, int], tuple[int, object, object]] = {}
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -27,3 +28,33 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
         small = df.limit(max_rows + 1).count() <= max_rows
         _checked[key] = small
     return F.broadcast(df) if small else df
+
+
+def key_range(df: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[bool, object, object]:
+    """(small, lowest, highest) of ``key`` over ``df`` in one small job, remembered per plan.
+
+    ``small`` is the ``broadcast_if_small`` test. The range lets a large table be
+    filtered on ``key`` before a join with ``df``; Parquet then skips row groups whose
+    statistics fall outside it.
+    """
+    cache_key = (df.semanticHash(), key, max_rows)
+    found = _ranges.get(cache_key)
+    if found is None:
+        row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"),
+                                          F.max(key).alias("hi")).first()
+        found = (row["n"] <= max_rows, row["lo"], row["hi"])
+        _ranges[cache_key] = found
+        _checked[(df.semanticHash(), max_rows)] = found[0]
+    return found
+
+
+def reduce_to(big: DataFrame, small_side: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Prepare ``big`` and ``small_side`` for a join that includes ``key``.
+
+    ``big`` gets a range filter on ``key`` taken from ``small_side``, which the scan
+    can push down; ``small_side`` is broadcast when its size allows. The join itself
+    still decides which rows match, so the filter only removes rows that could not.
+    """
+    small, lo, hi = key_range(small_side, key, max_rows)
+    big = big.where(F.lit(False)) if lo is None else big.where(F.col(key).between(F.lit(lo), F.lit(hi)))
+    return big, (F.broadcast(small_side) if small else small_side)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feed_audit.functions.expressions import day_label, day_problem, parse_day
 from feed_audit.operators.extract import RUN_KEY
-from feed_audit.operators.sizing import broadcast_if_small
+from feed_audit.operators.sizing import reduce_to
 from feed_audit.reports import ROWS, ReportDefinition
 
 SERIES = ["report_type", "client", "provider"]
@@ -105,9 +105,9 @@ def scrape_row_counts(facts: DataFrame, attached: DataFrame, report: ReportDefin
         .distinct()
     )
     day = parse_day("daily")
+    scan, run_keys = reduce_to(facts.select(*RUN_KEY, "daily"), runs.select(*RUN_KEY), "scrape_id")
     per_run = (
-        facts.select(*RUN_KEY, "daily")
-        .join(broadcast_if_small(runs.select(*RUN_KEY)), RUN_KEY, "left_semi")
+        scan.join(run_keys, RUN_KEY, "left_semi")
         .groupBy(*RUN_KEY)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),

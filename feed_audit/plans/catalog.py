@@ -126,7 +126,7 @@ def daily_totals_inventory(spark: SparkSession, source_dir: str, run_ts: datetim
     return P.report_totals(_src(spark, source_dir), INVENTORY, run_clock(run_ts))
 
 
-def _long_metrics(spark: SparkSession, source_dir: str, run_ts: datetime) -> DataFrame:
+def long_metrics(spark: SparkSession, source_dir: str, run_ts: datetime) -> DataFrame:
     src = _src(spark, source_dir)
     ts = run_clock(run_ts)
     parts = [O.to_long(P.report_totals(src, r, ts), r.metrics) for r in REPORTS]
@@ -134,19 +134,19 @@ def _long_metrics(spark: SparkSession, source_dir: str, run_ts: datetime) -> Dat
 
 
 def series_quartiles(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
-    return O.series_quartiles(_long_metrics(spark, source_dir, run_ts))
+    return O.series_quartiles(long_metrics(spark, source_dir, run_ts))
 
 
 def approx_series_quartiles(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
-    return O.approx_series_quartiles(_long_metrics(spark, source_dir, run_ts))
+    return O.approx_series_quartiles(long_metrics(spark, source_dir, run_ts))
 
 
 def iqr_fences(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
-    return O.iqr_fences(_long_metrics(spark, source_dir, run_ts))
+    return O.iqr_fences(long_metrics(spark, source_dir, run_ts))
 
 
 def metric_outliers(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
-    return O.metric_outliers(_long_metrics(spark, source_dir, run_ts))
+    return O.metric_outliers(long_metrics(spark, source_dir, run_ts))
 
 
 def kpi_gate(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
