@@ -61,11 +61,12 @@ def attach_provider(runs: DataFrame, config: DataFrame) -> DataFrame:
     )
 
 
-def runs_of(attached: DataFrame, report: ReportDefinition) -> DataFrame:
-    """(client, scrape_id, provider) of the runs that write ``report``'s feed, once each."""
+def runs_of(attached: DataFrame, report: ReportDefinition, by: tuple[str, ...] = ()) -> DataFrame:
+    """(client, scrape_id, provider) of the runs that write ``report``'s feed, once each
+    (per value of the extra columns ``by``, when given)."""
     return (
         attached.where(F.col("report_type") == report.report_type)
-        .select("client", "scrape_id", "provider")
+        .select(*by, "client", "scrape_id", "provider")
         .distinct()
     )
 
@@ -77,7 +78,8 @@ def semi_join_scrapes(facts: DataFrame, attached: DataFrame, report: ReportDefin
     return facts.join(runs, RUN_KEY, "left_semi")
 
 
-def rows_with_provider(facts: DataFrame, attached: DataFrame, report: ReportDefinition) -> DataFrame:
+def rows_with_provider(facts: DataFrame, attached: DataFrame, report: ReportDefinition,
+                       by: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows of the selected runs, one copy per provider serving the run.
 
     Measures keep their source types so that daily sums stay exact. The selected runs
@@ -85,10 +87,12 @@ def rows_with_provider(facts: DataFrame, attached: DataFrame, report: ReportDefi
     size check, so the large side is never shuffled for this join and a run holding a
     large share of all rows causes no skew here. The scan is first limited to the
     selected runs' id range, so files clustered by run skip other runs' row groups.
+    With ``by`` (columns of ``attached`` such as a run time), a row appears once per
+    value whose selection includes its run.
     """
     measures = [src for src, _ in report.measures]
     cols = [report.row_id, *RUN_KEY, "daily", *measures]
-    facts, runs = reduce_to(facts.select(*cols), runs_of(attached, report), "scrape_id")
+    facts, runs = reduce_to(facts.select(*cols), runs_of(attached, report, by), "scrape_id")
     return facts.join(runs, RUN_KEY)
 
 

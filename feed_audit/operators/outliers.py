@@ -111,13 +111,15 @@ def _outlier(metric: str, w: Window, k: float) -> F.Column:
     return (value < lower) | (value > upper)
 
 
-def flag_days(totals: DataFrame, report: ReportDefinition, k: float = FENCE_K) -> DataFrame:
+def flag_days(totals: DataFrame, report: ReportDefinition, k: float = FENCE_K,
+              by: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``out_<metric>`` flags, ``kpi_outlier``, ``rows_outlier`` and ``passes``.
 
     ``kpi_outlier``/``rows_outlier`` say whether the series has such an outlier on any
-    day; ``passes`` is the KPI gate.
+    day; ``passes`` is the KPI gate. ``by`` names extra columns that split series
+    further, such as the run time when several runs are flagged at once.
     """
-    w = Window.partitionBy(*SERIES)
+    w = Window.partitionBy(*by, *SERIES)
     flagged = totals.select("*", *[_outlier(m, w, k).alias(f"out_{m}") for m in report.metrics])
     kpi = F.bool_or(_any(f"out_{m}" for m in report.kpis)).over(w)
     return flagged.select(
@@ -137,11 +139,12 @@ def kpi_gate(totals: DataFrame, report: ReportDefinition, k: float = FENCE_K) ->
 
 
 def days_to_rescrape(totals: DataFrame, report: ReportDefinition, k: float = FENCE_K,
-                     require_kpi_outlier: bool = True) -> DataFrame:
+                     require_kpi_outlier: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
     """Days that are an outlier in at least one metric, in series passing the KPI gate,
     with their totals. ``require_kpi_outlier=False`` drops the gate, so row-count
-    outliers alone are reported too."""
-    flagged = flag_days(totals, report, k)
+    outliers alone are reported too. ``by`` as in ``flag_days``; those columns lead
+    the output."""
+    flagged = flag_days(totals, report, k, by)
     any_day = _any(f"out_{m}" for m in report.metrics)
     keep = any_day & F.col("passes") if require_kpi_outlier else any_day
-    return flagged.where(keep).select(*SERIES, "daily", *report.metrics)
+    return flagged.where(keep).select(*by, *SERIES, "daily", *report.metrics)

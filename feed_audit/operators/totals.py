@@ -13,7 +13,7 @@ from feed_audit.reports import ROWS, ReportDefinition
 SERIES = ["report_type", "client", "provider"]
 
 
-def daily_totals(rows: DataFrame, report: ReportDefinition) -> DataFrame:
+def daily_totals(rows: DataFrame, report: ReportDefinition, by: tuple[str, ...] = ()) -> DataFrame:
     """Sum of each business measure and count of rows per (client, provider, valid day).
 
     ``rows`` are the fact rows of the selected runs with a provider (see
@@ -22,7 +22,8 @@ def daily_totals(rows: DataFrame, report: ReportDefinition) -> DataFrame:
     Integer and decimal measures are summed exactly and only the total is widened to
     double; a day whose values are all null sums to 0 and still counts its rows.
     Repeated rows all count. Partial sums are taken before the shuffle, so a run that
-    holds a large share of all rows sends one partial row per task and key.
+    holds a large share of all rows sends one partial row per task and key. ``by``
+    names extra grouping columns of ``rows`` (such as a run time), kept first.
     """
     day = parse_day("daily")
     sums = [
@@ -32,9 +33,10 @@ def daily_totals(rows: DataFrame, report: ReportDefinition) -> DataFrame:
     return (
         rows.withColumn("_day", day)
         .where(F.col("_day").isNotNull())
-        .groupBy("client", "provider", "_day")
+        .groupBy(*by, "client", "provider", "_day")
         .agg(*sums, F.count(F.lit(1)).cast("double").alias(ROWS))
         .select(
+            *by,
             F.lit(report.report_type).alias("report_type"),
             "client",
             "provider",

@@ -398,12 +398,11 @@ def rerun_same_execution(spark: SparkSession, source_dir: str, run_ts: datetime
 def backfill_daily_runs(spark: SparkSession, source_dir: str, first_day: datetime = datetime(2026, 12, 20, 9, 30),
                         last_day: datetime = AUDIT_RUN_TS) -> DataFrame:
     """The 09:30 sell-out run replayed for each morning from ``first_day`` to ``last_day``."""
-    wh = new_warehouse(spark)
-    ts = run_clock(first_day)
-    end = run_clock(last_day)
-    while ts <= end:
-        run_into(spark, source_dir, wh, SELLOUT, ts)
+    times, ts = [], run_clock(first_day)
+    while ts <= run_clock(last_day):
+        times.append(ts)
         ts += timedelta(days=1)
+    wh = P.backfill(spark, source_dir, fresh_dir(spark, "warehouse"), SELLOUT, times)
     return facts_without_id(wh)
 
 

@@ -218,6 +218,42 @@ def run_report(spark: SparkSession, source_dir: str, warehouse_root: str, output
     return RunResult(result, checks, flagged, exec_id, report_id, raw_csv, results_csv, quarantine)
 
 
+def backfill(spark: SparkSession, source_dir: str, warehouse_root: str, report: ReportDefinition,
+             run_times: list[datetime | str], lookback_days: int = LOOKBACK_DAYS, tolerance: float = 0.2) -> Warehouse:
+    """Replay the run of ``report`` for several run times into one warehouse.
+
+    Each run keeps its own window and execution id, but the flags of all of them come
+    from one pass over the feed: every selected run is tagged with the execution ids
+    whose window selects it, and the execution id joins the grouping and series keys.
+    The executions are then loaded oldest first, each with its dimensions, facts and
+    load checks, exactly as separate runs would load them. The per-run exports are
+    not written.
+    """
+    times = sorted(run_clock(t) for t in run_times)
+    src = Sources(spark, source_dir)
+    registries = src.registries()
+    ST.require_valid_registries(registries)
+    tagged = [
+        selected_runs(src, ts, lookback_days).withColumn("execution_id", F.lit(execution_id(ts)).cast("long"))
+        for ts in times
+    ]
+    attached = tagged[0]
+    for part in tagged[1:]:
+        attached = attached.unionByName(part)
+    attached = attached.checkpoint()
+    by = ("execution_id",)
+    rows = X.rows_with_provider(src.facts(report), attached, report, by)
+    flagged_all = O.days_to_rescrape(daily_totals(rows, report, by), report, by=by).drop("report_type").checkpoint()
+    report_id = report_id_of(registries, report)
+    wh = Warehouse(spark, warehouse_root)
+    for ts in times:
+        exec_id = execution_id(ts)
+        flagged = as_load_rows(flagged_all.where(F.col("execution_id") == exec_id).drop("execution_id"), report)
+        keyed = load_star_schema(spark, wh, flagged, registries, ts, check_registries=False)
+        R.require_passed(R.reconcile_load(keyed, wh, exec_id, report_id, tolerance))
+    return wh
+
+
 def run_results(wh: Warehouse, exec_id: int, report_id: int) -> DataFrame:
     """Results report restricted to one execution and report type."""
     return R.star_report(R.facts_of(wh.table("indicators"), exec_id, report_id), wh)

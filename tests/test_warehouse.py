@@ -130,3 +130,26 @@ def test_appended_ids_exceed_earlier_ones(spark, scratch):
     assert len(rows) == 12
     new_ids = [r.id for r in rows if r.execution_id == 2]
     assert min(new_ids) > top and len(set(r.id for r in rows)) == 12
+
+
+def test_backfill_equals_separate_runs(spark, sf0001, scratch):
+    mornings = [datetime(2026, 12, d, 9, 30) for d in (28, 29, 30)]
+    batch = P.backfill(spark, sf0001, f"{scratch}/batch", SELLOUT, list(reversed(mornings)))
+    single = Warehouse(spark, f"{scratch}/single")
+    for ts in mornings:
+        P.run_report(spark, sf0001, single.root, f"{scratch}/out", SELLOUT, ts)
+    def facts(wh):
+        return sorted(tuple(r) for r in wh.table("indicators").select(*S.FACT_COLUMNS).collect())
+
+    assert facts(batch) == facts(single)
+    assert [r.execution_id for r in batch.table("executions").orderBy("execution_id").collect()] == [
+        202612280930, 202612290930, 202612300930]
+    for table, (_, key, _) in S.WAREHOUSE_TABLES.items():
+        assert batch.table(table).groupBy(key).count().where("count > 1").count() == 0
+    ids = batch.table("indicators").select("execution_id", "id").collect()
+    by_exec = {}
+    for r in ids:
+        by_exec.setdefault(r.execution_id, []).append(r.id)
+    order = sorted(by_exec)
+    for older, newer in zip(order, order[1:]):
+        assert max(by_exec[older]) < min(by_exec[newer])
