@@ -1,4 +1,4 @@
-"""Broadcast a join side only after proving it is small."""
+"""Broadcast a join side only after proving it is small, and narrow the large side to its keys."""
 
 from __future__ import annotations
 
@@ -10,42 +10,16 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-_checked: dict[tuple[int, int], bool] = {}
-_ranges: dict[tuple[int, str, int], tuple[int, object, object]] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count stops after ``max_rows + 1`` rows, so the check is cheap for the small
-    sides it is meant for, and its outcome is remembered per query plan, so the same
-    side is counted once per session. A larger side falls back to a shuffle join,
-    where adaptive execution can still split a skewed key.
-    """
-    key = (df.semanticHash(), max_rows)
-    small = _checked.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _checked[key] = small
-    return F.broadcast(df) if small else df
-
-
 def key_range(df: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[bool, object, object]:
-    """(small, lowest, highest) of ``key`` over ``df`` in one small job, remembered per plan.
+    """(small, lowest, highest) of ``key`` over ``df``, from one aggregate job.
 
-    ``small`` is the ``broadcast_if_small`` test. The range lets a large table be
-    filtered on ``key`` before a join with ``df``; Parquet then skips row groups whose
-    statistics fall outside it.
+    ``small`` says whether ``df`` has at most ``max_rows`` rows. The range lets a large
+    table be filtered on ``key`` before a join with ``df``; Parquet then skips row
+    groups whose statistics fall outside it. It is computed afresh on every call, so a
+    source rewritten in place is never judged by an earlier reading.
     """
-    cache_key = (df.semanticHash(), key, max_rows)
-    found = _ranges.get(cache_key)
-    if found is None:
-        row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"),
-                                          F.max(key).alias("hi")).first()
-        found = (row["n"] <= max_rows, row["lo"], row["hi"])
-        _ranges[cache_key] = found
-        _checked[(df.semanticHash(), max_rows)] = found[0]
-    return found
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    return row["n"] <= max_rows, row["lo"], row["hi"]
 
 
 def reduce_to(big: DataFrame, small_side: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, DataFrame]:

@@ -140,8 +140,3 @@ def fact_indicators(keyed: DataFrame) -> DataFrame:
         *S.FACT_KEY,
         *[F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in S.MEASURES],
     )
-
-
-def fill_missing_measures(flagged: DataFrame, missing: tuple[str, ...]) -> DataFrame:
-    """Adds each measure in ``missing`` as 0."""
-    return flagged.withColumns({m: F.lit(0.0) for m in missing})

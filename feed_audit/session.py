@@ -40,15 +40,6 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/feed_audit/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def run_clock(run_ts: datetime | str | None = None, zone: str = DEFAULT_ZONE) -> datetime:
     """The single instant a run is evaluated at, to the minute, without zone.
 

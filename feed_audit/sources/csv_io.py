@@ -11,7 +11,7 @@ folder, so an earlier export is superseded, never deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -87,12 +87,5 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
     The report is one file, read as one split, so row order is file order.
     """
     df = read_csv(spark, path, S.RESULTS_REPORT)
-    return df.select(
-        F.row_number().over(_file_order()).cast("int").alias("line"), *S.RESULTS_REPORT.names
-    )
-
-
-def _file_order():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.monotonically_increasing_id())
+    in_file_order = Window.orderBy(F.monotonically_increasing_id())
+    return df.select(F.row_number().over(in_file_order).cast("int").alias("line"), *S.RESULTS_REPORT.names)

@@ -109,3 +109,14 @@ def test_config_for_listed_clients(spark):
     got = [tuple(r) for r in X.select_report_config(config, clients).collect()]
     assert got == [("SELLOUT", "A", "P", 1)]
     assert X.select_report_config(config, clients, "INVENTORY").count() == 0
+
+
+def test_range_filter_keeps_every_match_when_the_side_is_not_small(spark):
+    from feed_audit.operators.sizing import reduce_to
+
+    big = spark.createDataFrame([(i, f"r{i}") for i in range(100)], "scrape_id long, v string")
+    small = spark.createDataFrame([(5,), (50,), (95,)], "scrape_id long")
+    narrowed, side = reduce_to(big, small, "scrape_id", max_rows=1)
+    assert sorted(r.scrape_id for r in narrowed.join(side, "scrape_id").collect()) == [5, 50, 95]
+    empty, _ = reduce_to(big, small.where("scrape_id < 0"), "scrape_id")
+    assert empty.count() == 0
