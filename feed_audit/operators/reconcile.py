@@ -165,3 +165,23 @@ def star_report(facts: DataFrame, wh: Warehouse) -> DataFrame:
 def results_report(wh: Warehouse) -> DataFrame:
     """The latest execution's flagged days summed over both report types, ids only."""
     return star_report(filter_latest_execution(wh.table("indicators")), wh)
+
+
+def flag_history(wh: Warehouse) -> DataFrame:
+    """Per report type, client, provider and day: how many executions flagged it, and
+    the first and last of them, over the warehouse's whole history.
+
+    A day flagged morning after morning points at a lasting problem with a site rather
+    than one bad scrape. Day, client and provider names come from the dimensions.
+    """
+    facts = wh.table("indicators").select("execution_id", "report_id", "client_id", "provider_id", "daily_id")
+    return (
+        with_names(facts, wh)
+        .join(wh.table("reports"), "report_id")
+        .groupBy("report_type", "client", "provider", "daily")
+        .agg(
+            F.count_distinct("execution_id").alias("n_executions"),
+            F.min("execution_id").alias("first_execution_id"),
+            F.max("execution_id").alias("last_execution_id"),
+        )
+    )

@@ -406,6 +406,16 @@ def backfill_daily_runs(spark: SparkSession, source_dir: str, first_day: datetim
     return facts_without_id(wh)
 
 
+def flag_history(spark: SparkSession, source_dir: str, first_day: datetime = datetime(2026, 12, 20, 9, 30),
+                 last_day: datetime = AUDIT_RUN_TS) -> DataFrame:
+    """How many of the replayed mornings flagged each sell-out day, first and last."""
+    times, ts = [], run_clock(first_day)
+    while ts <= run_clock(last_day):
+        times.append(ts)
+        ts += timedelta(days=1)
+    return R.flag_history(P.backfill(spark, source_dir, fresh_dir(spark, "warehouse"), SELLOUT, times))
+
+
 # ---- streams -----------------------------------------------------------------------------
 
 def sellout_totals_stream(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:

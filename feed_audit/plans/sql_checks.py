@@ -387,6 +387,15 @@ FROM totals t JOIN keys USING (rd, client, provider, day)
 JOIN client_ids c USING (client) JOIN provider_ids p USING (provider)
 JOIN report_ids r ON r.report_type = 'SELLOUT'"""
 
+# How many of those mornings flagged each sell-out day, first and last execution.
+FLAG_HISTORY = f"""
+WITH facts AS ({BACKFILL_DAILY_RUNS})
+SELECT 'SELLOUT' AS report_type, c.client, p.provider, strftime(strptime(CAST(f.daily_id AS VARCHAR), '%Y%m%d'), '%Y/%m/%d') AS daily,
+       COUNT(DISTINCT f.execution_id) AS n_executions, MIN(f.execution_id) AS first_execution_id,
+       MAX(f.execution_id) AS last_execution_id
+FROM facts f JOIN client_ids c USING (client_id) JOIN provider_ids p USING (provider_id)
+GROUP BY ALL"""
+
 # Query name -> statement, for the jobs whose result SQL can state exactly.
 BY_QUERY = {
     "scan_sellout": SCAN_SELLOUT,
@@ -443,4 +452,5 @@ BY_QUERY = {
     "sellout_run_quiet_window": SELLOUT_RUN_QUIET_WINDOW,
     "rerun_same_execution": RERUN_SAME_EXECUTION,
     "backfill_daily_runs": BACKFILL_DAILY_RUNS,
+    "flag_history": FLAG_HISTORY,
 }

@@ -153,3 +153,6 @@ def test_backfill_equals_separate_runs(spark, sf0001, scratch):
     order = sorted(by_exec)
     for older, newer in zip(order, order[1:]):
         assert max(by_exec[older]) < min(by_exec[newer])
+    history = R.flag_history(batch).collect()
+    assert sum(r.n_executions for r in history) == len(facts(batch))
+    assert all(r.first_execution_id <= r.last_execution_id for r in history)
