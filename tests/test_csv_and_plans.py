@@ -75,3 +75,15 @@ def test_run_output_is_read_with_pushed_partition_filter(spark, sf0001, scratch)
     plan = _plan(result.report)
     assert "PartitionFilters: [isnotnull(execution_id" in plan
     assert result.report.where(F.col("client_id").isNull()).count() == 0
+
+
+def test_per_client_sources_are_tagged_and_unioned(spark, scratch):
+    per_client = "sellout_id long, scrape_id long, daily string, store_code string, sku string, " \
+                 "product_name string, pos_qty int, pos_sales decimal(18,2), loaded_at timestamp_ntz"
+    spark.createDataFrame([(1, 7, "2026/12/01", None, None, None, 3, None, None)], per_client).write.parquet(f"{scratch}/a")
+    spark.createDataFrame([(2, 7, " 2026/12/02", None, None, None, None, None, None)], per_client).write.parquet(f"{scratch}/b")
+    spark.createDataFrame([], per_client).write.parquet(f"{scratch}/empty")
+    got = readers.scan_clients(spark, {"A": f"{scratch}/a", "B": f"{scratch}/b", "E": f"{scratch}/empty"})
+    assert got.columns == ["sellout_id", "client", "scrape_id", "daily", "pos_qty", "pos_sales"]
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "A", 7, "2026/12/01", 3, None), (2, "B", 7, " 2026/12/02", None, None)]
+    assert readers.scan_clients(spark, {}).count() == 0
