@@ -156,3 +156,18 @@ def test_backfill_equals_separate_runs(spark, sf0001, scratch):
     history = R.flag_history(batch).collect()
     assert sum(r.n_executions for r in history) == len(facts(batch))
     assert all(r.first_execution_id <= r.last_execution_id for r in history)
+
+
+def test_run_with_an_unregistered_flagged_client_fails_without_a_report(spark, sf0001, scratch):
+    import glob
+
+    src = f"{scratch}/src"
+    for t in ("sellout_rows", "inventory_rows", "scrape_log", "report_config", "provider_ids", "report_ids"):
+        spark.read.parquet(f"{sf0001}/{t}.parquet").write.parquet(f"{src}/{t}.parquet")
+    flagged = {r.client for r in P.days_to_rescrape(P.Sources(spark, sf0001), SELLOUT, RUN).collect()}
+    assert flagged
+    spark.read.parquet(f"{sf0001}/client_ids.parquet").where(~F.col("client").isin(sorted(flagged))) \
+        .write.parquet(f"{src}/client_ids.parquet")
+    with pytest.raises(Exception, match="unknown client"):
+        P.run_report(spark, src, f"{scratch}/wh", f"{scratch}/out", SELLOUT, RUN)
+    assert glob.glob(f"{scratch}/out/*/results.csv") == []
