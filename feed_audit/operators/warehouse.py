@@ -18,6 +18,13 @@ from pyspark.sql import functions as F
 from feed_audit.sources import schemas as S
 
 _READ_ONLY = re.compile(r"^\s*(\(\s*)*(select|with|values|table|from)\b", re.IGNORECASE)
+# Statement words that change data or the catalog; ``spark.sql`` runs such commands at once.
+_WRITING = re.compile(
+    r"\b(insert|create|drop|alter|delete|update|merge|truncate|replace|refresh|cache|uncache|"
+    r"load|msck|set|reset|add|use|grant|revoke)\b",
+    re.IGNORECASE,
+)
+_QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`")
 
 
 class Warehouse:
@@ -111,8 +118,9 @@ class Warehouse:
 
     def query(self, sql: str, columns: list[str] | None = None) -> DataFrame:
         """Run a read-only query over the warehouse tables, naming the result columns."""
-        if not _READ_ONLY.match(sql):
-            raise ValueError("only read-only queries (SELECT, WITH, VALUES, TABLE) are allowed")
+        bare = _QUOTED.sub("''", sql)
+        if not _READ_ONLY.match(bare) or _WRITING.search(bare) or ";" in bare.strip().rstrip(";"):
+            raise ValueError("only one read-only query (SELECT, WITH, VALUES, TABLE) is allowed")
         self.register_views()
         out = self.spark.sql(sql)
         return out.toDF(*columns) if columns else out

@@ -61,8 +61,11 @@ def test_warehouse_readers_match_sql(spark, sf001, both_runs):
 
 def test_warehouse_rejects_writing_sql(spark, both_runs):
     wh, _, _ = both_runs
-    with pytest.raises(ValueError):
-        wh.query("INSERT INTO clients VALUES (5, 'X')")
+    for statement in ["INSERT INTO clients VALUES (5, 'X')", "WITH x AS (SELECT 1) INSERT INTO clients SELECT * FROM x",
+                      "SELECT 1; DROP TABLE clients"]:
+        with pytest.raises(ValueError):
+            wh.query(statement)
+    assert wh.query("SELECT 'drop' AS word FROM clients LIMIT 1").columns == ["word"]
 
 
 @pytest.mark.parametrize("name", ["sellout_totals_stream", "sellout_flags_stream"])
