@@ -112,15 +112,7 @@ def _scan(passages: Passages, column: pa.Array) -> pa.Array:
     gaps, low, out = gap_table(), W.lower_table(), []
     for _, _, data, offsets in W.slices(column):
         starts, ends, first = W.word_bounds(data, offsets, gaps)
-        # Normalised texts: each word, then one space; a text's first word has a space before it too.
-        sizes = ends - starts + 1
-        joined = np.full(int(sizes.sum()), 32, np.uint8)
-        inside = ~gaps[data]
-        at = np.concatenate([[0], np.cumsum(sizes)])
-        slot = np.ones(len(joined), bool)
-        slot[at[1:] - 1] = False
-        joined[slot] = low[data[inside]]
-        joined = joined.tobytes()
+        joined, at = W.joined_words(data, starts, ends, gaps, low)
         for k in range(len(offsets) - 1):
             a, b = first[k], first[k + 1]
             runs = passages.runs(" " + joined[at[a] : at[b]].decode()) if b > a else []

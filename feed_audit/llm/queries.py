@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feed_audit.llm.bpe import BytePairCoder
 from feed_audit.llm.decontamination import find_passages
+from feed_audit.llm.near_duplicates import fingerprint, near_duplicate_groups
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -49,3 +50,10 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
         digest(F.array_join(F.array_sort(F.col("passages.items").cast("array<string>")), ",")).alias("items_sha256"),
         (F.col("passages.n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SimHash of each document and the smallest doc_id of its group of near-duplicates."""
+    docs = read(spark, source_dir, "documents").select("doc_id", fingerprint("text").alias("fingerprint"))
+    groups = near_duplicate_groups(docs)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

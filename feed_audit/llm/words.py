@@ -68,6 +68,16 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, is_gap: np.ndarray) -> tu
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, is_gap: np.ndarray, low: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """All words in lower case with one space after each, and where each begins (and the last ends)."""
+    at = np.concatenate([[0], np.cumsum(ends - starts + 1)])
+    out = np.full(int(at[-1]), 32, np.uint8)
+    letters = np.ones(len(out), bool)
+    letters[at[1:] - 1] = False
+    out[letters] = low[data[~is_gap[data]]]
+    return out.tobytes(), at
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
     x = (x ^ (x >> np.uint64(30))) * _MIX_A
