@@ -30,8 +30,8 @@ from feed_audit.llm import words as W
 # The split pattern of byte-level BPE vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Words remembered per task before the memory is emptied and starts afresh.
-REMEMBERED_WORDS = 1_000_000
+# Stretches of text remembered by a worker before the rare ones are forgotten.
+REMEMBERED = 400_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -50,10 +50,10 @@ class Vocabulary:
 
     def __init__(self, source: str) -> None:
         self.source = source
-        self.ready = False
+        self.ready, self.worker = False, None
 
     def __getstate__(self) -> dict:
-        return {"source": self.source, "ready": False}
+        return {"source": self.source, "ready": False, "worker": None}
 
     def load(self) -> Vocabulary:
         if self.ready:
@@ -71,6 +71,7 @@ class Vocabulary:
         single = sorted((b for b in self.id_of if len(b) == 1))
         self.entries = [*single, *(to_bytes[a] + to_bytes[b] for a, b in merges)]
         rank = {b: r for r, b in reversed(list(enumerate(self.entries)))}
+        self.rank = rank
         self.ids = np.array([self.id_of[b] for b in self.entries], np.int32)
         self.parts = [(r, r) for r in range(len(single))]
         self.pairs: dict[tuple[int, int], int] = {}
@@ -94,6 +95,12 @@ class Vocabulary:
         self.ready = True
         return self
 
+    def encoder(self) -> Encoder:
+        """The encoder of this Python process, which keeps what it remembers from task to task."""
+        if self.worker is None:
+            self.worker = Encoder(self)
+        return self.worker
+
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge joins bytes across the border between two neighbouring tokens.
 
@@ -126,6 +133,9 @@ class Vocabulary:
 
     def encode_word(self, word: bytes) -> list[int]:
         """Ranks of the tokens of one word."""
+        whole = self.rank.get(word)
+        if whole is not None:
+            return [whole]
         text = word.decode("latin-1")
         tokens = [r for _, r in self.automaton.iter_long(text)]
         known = self.compatible
@@ -166,13 +176,24 @@ class Encoder:
         self.vocabulary = vocabulary.load()
         self.find = regex.compile(PATTERN).findall
         self.wide = re.compile(r"\s \s|  ")
-        self.forget()
-
-    def forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.words: dict[str, list[int]] = {}
         self.ranks = array("i")
+        self.starts = array("q")
         self.sizes = array("i")
+        self.uses = np.zeros(0, np.int64)
+
+    def forget(self) -> None:
+        """Keep only the stretches that came up more than twice as often as remembered ones do."""
+        sizes = np.array(self.sizes, np.int64)
+        starts, ranks = np.cumsum(sizes) - sizes, np.array(self.ranks, np.int32)
+        bound = 2 * np.median(self.uses)
+        kept = [(s, n) for s, n in self.number.items() if self.uses[n] > bound][: REMEMBERED // 2]
+        old = np.array([n for _, n in kept], np.int64)
+        self.number = {s: k for k, (s, _) in enumerate(kept)}
+        self.ranks = array("i", ranks[spread(starts[old], sizes[old])].tobytes())
+        self.sizes = array("i", sizes[old].astype(np.int32).tobytes())
+        self.starts = array("q", (np.cumsum(sizes[old]) - sizes[old]).tobytes())
+        self.uses = np.zeros(len(old), np.int64)
 
     def numbers(self, text: str) -> list[int]:
         """A number for each stretch of a text; ``ranks`` and ``sizes`` hold the tokens behind it.
@@ -196,15 +217,23 @@ class Encoder:
             return out + [number[s] if s in number else self.learn(s, self.ranks_of(" " + s)) for s in rest]
 
     def ranks_of(self, text: str) -> list[int]:
-        out, known = [], self.words
+        out: list[int] = []
         for word in self.find(text):
-            if word not in known:
-                known[word] = self.vocabulary.encode_word(word.encode())
-            out += known[word]
+            # A word with its space is a stretch of its own, shared by all that only add marks to it.
+            key = word[1:] if word[0] == " " else ""
+            n = self.number.get(key, -1) if key else -1
+            if n < 0:
+                ranks = self.vocabulary.encode_word(word.encode())
+                if key and word != text:
+                    self.learn(key, ranks)
+                out += ranks
+            else:
+                out += self.ranks[self.starts[n] : self.starts[n] + self.sizes[n]]
         return out
 
     def learn(self, stretch: str | None, ranks: list[int]) -> int:
         """Keep the tokens of a stretch under a new number; special tokens follow the ranks, by id."""
+        self.starts.append(len(self.ranks))
         self.ranks.extend(ranks)
         self.sizes.append(len(ranks))
         if stretch is not None:
@@ -215,8 +244,8 @@ class Encoder:
         """Token ids of each text; a null text has none."""
         v, out = self.vocabulary, []
         id_of = np.concatenate([v.ids, np.arange(len(v.offsets) - 1, dtype=np.int32)])
-        for first, last, data, offsets in W.slices(column):
-            if len(self.sizes) > REMEMBERED_WORDS:
+        for first, last, data, offsets in W.slices(column, 1_000_000):
+            if len(self.sizes) > REMEMBERED:
                 self.forget()
             raw = data.tobytes()
             numbers, ends = [], [0]
@@ -224,6 +253,9 @@ class Encoder:
                 numbers += self.numbers(raw[offsets[k] : offsets[k + 1]].decode())
                 ends.append(len(numbers))
             which = np.array(numbers, np.int64)
+            uses = np.bincount(which, minlength=len(self.sizes))
+            uses[: len(self.uses)] += self.uses
+            self.uses = uses
             sizes = np.array(self.sizes, np.int64)
             ids = id_of[np.array(self.ranks, np.int32)]
             after = np.concatenate([[0], np.cumsum(sizes[which])])
@@ -247,14 +279,19 @@ def decode(vocabulary: Vocabulary, column: pa.Array) -> pa.Array:
     out, row, done = [], 0, 0
     ends = np.cumsum(lengths)
     while row < len(lengths):
-        last = max(row + 1, int(np.searchsorted(ends, done + W.SLICE_BYTES // 4, "right")))
+        last = max(row + 1, int(np.searchsorted(ends, done + 1_000_000, "right")))
         part = ids[done : ends[last - 1]]
         sizes = v.offsets[part + 1] - v.offsets[part]
         raw = v.bytes[spread(v.offsets[part], sizes)].tobytes()
         at = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], ends[row:last] - done])]
-        out += [raw[at[k] : at[k + 1]].decode(errors="replace") for k in range(last - row)]
+        texts = pa.Array.from_buffers(pa.string(), last - row, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(raw)])
+        try:
+            texts.validate(full=True)
+        except pa.ArrowInvalid:
+            texts = pa.array([raw[at[k] : at[k + 1]].decode(errors="replace") for k in range(last - row)], pa.string())
+        out.append(texts)
         row, done = last, int(ends[last - 1])
-    return pa.array(out, pa.string())
+    return pa.concat_arrays(out) if out else pa.array([], pa.string())
 
 
 class BytePairCoder:
@@ -269,9 +306,8 @@ class BytePairCoder:
         shared = self.shared
 
         def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(shared.value)
             for column in texts:
-                yield encoder.encode(column)
+                yield shared.value.encoder().encode(column)
 
         return F.arrow_udf(run, "array<int>").asNondeterministic()(text)
 

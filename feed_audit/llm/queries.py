@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from feed_audit.llm.bpe import BytePairCoder
 from feed_audit.llm.decontamination import find_passages
 from feed_audit.llm.near_duplicates import fingerprint, near_duplicate_groups
+from feed_audit.llm.repeated_passages import cut_repeats
+from feed_audit.llm.url_rules import UNWANTED_SITES, judge_urls, rule_table, site_rule, word_rule
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -57,3 +59,26 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read(spark, source_dir, "documents").select("doc_id", fingerprint("text").alias("fingerprint"))
     groups = near_duplicate_groups(docs)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's site may be used: by the longest site rule, else by words in its host name."""
+    rules = rule_table(spark, [
+        site_rule("block", "net", "/"),
+        site_rule("allow", "example.net", "/en/"),
+        site_rule("block", "example.com", "/de/"),
+        site_rule("allow", "org", "/fr/"),
+        *map(word_rule, UNWANTED_SITES),
+    ])
+    judged = judge_urls(read(spark, source_dir, "pages").select("page_id", "url"), rules)
+    return judged.select(
+        "page.page_id", "host", "path",
+        F.when(F.col("rank") == 1, F.col("rule")).alias("rule"),
+        F.coalesce("verdict", F.lit("allow")).alias("verdict"),
+    )
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without the 35-word windows that occur more than once."""
+    cut = cut_repeats(read(spark, source_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc.doc_id", "cut.n_words", "cut.n_removed", digest(F.col("cut.kept")).alias("kept_sha256"))
