@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feed_audit.llm.bpe import BytePairCoder
 from feed_audit.llm.decontamination import find_passages
+from feed_audit.llm.language import identify, train, training_words
 from feed_audit.llm.near_duplicates import fingerprint, near_duplicate_groups
 from feed_audit.llm.repeated_passages import cut_repeats
 from feed_audit.llm.url_rules import UNWANTED_SITES, judge_urls, rule_table, site_rule, word_rule
@@ -82,3 +83,12 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document without the 35-word windows that occur more than once."""
     cut = cut_repeats(read(spark, source_dir, "documents").select("doc_id", "text"))
     return cut.select("doc.doc_id", "cut.n_words", "cut.n_removed", digest(F.col("cut.kept")).alias("kept_sha256"))
+
+
+def languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of each document; a quarter of the documents is held out from learning."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    network = train(training_words(docs.where(~held_out)))
+    found = docs.select("doc_id", held_out.alias("held_out"), identify(docs, network).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
