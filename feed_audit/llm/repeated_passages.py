@@ -144,7 +144,7 @@ def cut_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW, edge:
     """
     paths_of = F.arrow_udf(lambda texts: _paths(texts, window, edge), _PATHS).asNondeterministic()
     windows_of = F.arrow_udf(
-        lambda texts, paths: _windows(texts, paths, window), "array<struct<edge:bigint,text:bigint,start:int>>").asNondeterministic()
+        lambda rows, paths: _windows(rows.field(text), paths, window), "array<struct<edge:bigint,text:bigint,start:int>>").asNondeterministic()
     cut_of = F.arrow_udf(_cut, _CUT).asNondeterministic()
 
     # Rows are told apart by two hashes, which also serve where an id repeats or is null.
@@ -157,8 +157,8 @@ def cut_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW, edge:
     whole = found.where("alone").select(*row, "start", (F.col("start") + F.col("windows") + (window - 1)).alias("stop"))
 
     branching = found.where("not alone").groupBy(*row).agg(F.collect_list(F.struct("edge", "start", "windows")).alias("paths"))
-    windows = keyed.select(*row, F.col(f"doc.{text}").alias("text")).join(branching, row)
-    windows = windows.select(*row, F.inline(windows_of("text", "paths")))
+    # Whole rows are read here, so that Spark can use one shuffle of the texts for both joins.
+    windows = keyed.join(branching, row).select(*row, F.inline(windows_of("doc", "paths")))
     twice = windows.groupBy("edge", "text").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     single = windows.join(twice, ["edge", "text"]).select(*row, "start", (F.col("start") + window).alias("stop"))
 
