@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feed_audit.llm.bpe import BytePairCoder
 from feed_audit.llm.decontamination import find_passages
 from feed_audit.llm.language import identify, train, training_words
+from feed_audit.llm.language_model import score_texts
 from feed_audit.llm.near_duplicates import fingerprint, near_duplicate_groups
 from feed_audit.llm.repeated_passages import cut_repeats
 from feed_audit.llm.url_rules import UNWANTED_SITES, judge_urls, rule_table, site_rule, word_rule
@@ -92,3 +93,11 @@ def languages(spark: SparkSession, source_dir: str) -> DataFrame:
     network = train(training_words(docs.where(~held_out)))
     found = docs.select("doc_id", held_out.alias("held_out"), identify(docs, network).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """log10 probability of each document under a model of the others; a tenth is held out from learning."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(10)) == 0
+    scored = score_texts(docs.withColumn("held_out", held_out), ~F.col("held_out"))
+    return scored.select("doc.doc_id", "doc.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
