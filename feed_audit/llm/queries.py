@@ -11,6 +11,7 @@ from feed_audit.llm.bpe import BytePairCoder
 from feed_audit.llm.decontamination import find_passages
 from feed_audit.llm.language import identify, train, training_words
 from feed_audit.llm.language_model import score_texts
+from feed_audit.llm.licences import find_licences
 from feed_audit.llm.near_duplicates import fingerprint, near_duplicate_groups
 from feed_audit.llm.repeated_passages import cut_repeats
 from feed_audit.llm.url_rules import UNWANTED_SITES, judge_urls, rule_table, site_rule, word_rule
@@ -101,3 +102,8 @@ def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(10)) == 0
     scored = score_texts(docs.withColumn("held_out", held_out), ~F.col("held_out"))
     return scored.select("doc.doc_id", "doc.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licence notices of each document: family, probability, likeness to known notices, and the paragraph."""
+    return find_licences(read(spark, source_dir, "documents").select("doc_id", "text"))
