@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feed_audit.operators import reconcile as R
 from feed_audit.operators.warehouse import Warehouse
@@ -23,6 +23,15 @@ from feed_audit.session import run_clock, scratch_root
 from feed_audit.sources import csv_io
 
 
+def print_all(rows: DataFrame) -> None:
+    """Every row, tab-separated under a header, then their number; one partition at a time is held."""
+    print(*rows.columns, sep="\t")
+    n = 0
+    for n, row in enumerate(rows.toLocalIterator(), 1):
+        print(*row, sep="\t")
+    print(f"{n} rows")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="feed_audit")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -50,10 +59,10 @@ def main(argv: list[str] | None = None) -> int:
         for row in result.checks:
             print(f"check {row['check']}: computed {row['computed']}, loaded {row['loaded']}, passed {row['passed']}")
         print(f"results: {result.results_csv}")
-        result.report.show(1000, truncate=False)
+        print_all(result.report)
     elif args.command == "flag":
         days = P.days_to_rescrape(P.Sources(spark, args.source_dir), REPORTS[args.report.upper()], run_clock(args.run_ts))
-        days.orderBy("client", "provider", "daily").show(1000, truncate=False)
+        print_all(days.orderBy("client", "provider", "daily"))
     else:
         csv_io.export_results_csv(R.results_report(Warehouse(spark, args.warehouse)), args.output)
         print(f"results: {args.output}")

@@ -8,24 +8,14 @@ is enforced by anti-joins before each append; this is safe for one writer at a t
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feed_audit.sources import schemas as S
 
-_READ_ONLY = re.compile(r"^\s*(\(\s*)*(select|with|values|table|from)\b", re.IGNORECASE)
-# Statement words that change data or the catalog; ``spark.sql`` runs such commands at once.
-_WRITING = re.compile(
-    r"\b(insert|create|drop|alter|delete|update|merge|truncate|replace|refresh|cache|uncache|"
-    r"load|msck|set|reset|add|use|grant|revoke)\b",
-    re.IGNORECASE,
-)
-_QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`")
-
 
 class Warehouse:
     """Star schema of flagged days: ``indicators`` facts and five dimensions."""
@@ -117,12 +107,16 @@ class Warehouse:
             self.table(table).createOrReplaceTempView(table)
 
     def query(self, sql: str, columns: list[str] | None = None) -> DataFrame:
-        """Run a read-only query over the warehouse tables, naming the result columns."""
-        bare = _QUOTED.sub("''", sql)
-        if not _READ_ONLY.match(bare) or _WRITING.search(bare) or ";" in bare.strip().rstrip(";"):
-            raise ValueError("only one read-only query (SELECT, WITH, VALUES, TABLE) is allowed")
+        """Run any one reading query over the warehouse tables, naming the result columns.
+
+        The text is parsed as a subquery, where only a query can stand, so a statement that
+        writes is refused before anything runs.
+        """
         self.register_views()
-        out = self.spark.sql(sql)
+        try:
+            out = self.spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)")
+        except ParseException as error:
+            raise ValueError("only one reading query is allowed") from error
         return out.toDF(*columns) if columns else out
 
 

@@ -35,12 +35,12 @@ _WRITE_OPTIONS = {**_OPTIONS, "emptyValue": '""'}
 _READ_OPTIONS = {**_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true"}
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, order: tuple[str, ...] = ()) -> None:
     """Write ``df`` as a CSV folder with a header line.
 
-    ``single_file`` writes one file in the frame's order, for small sorted reports.
+    ``single_file`` writes one file, for small reports. Its lines follow ``order``.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1).sortWithinPartitions(*order) if single_file else df
     out.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
 
 
@@ -78,7 +78,8 @@ def scan_raw_csv(spark: SparkSession, path: str, declared: StructType = S.RAW_SE
 
 def export_results_csv(report: DataFrame, path: str) -> None:
     """Write the sorted results report as one CSV file, in the report's order."""
-    write_csv(report.select(*S.RESULTS_REPORT.names), path, single_file=True)
+    write_csv(report.select(*S.RESULTS_REPORT.names), path, single_file=True,
+              order=("client_id", "provider_id", "daily"))
 
 
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:

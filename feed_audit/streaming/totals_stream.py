@@ -111,12 +111,15 @@ def run_to_completion(spark: SparkSession, source_dir: str, report: ReportDefini
                       flags: bool = False) -> DataFrame:
     """Stream the feed table of ``source_dir`` through to the end in a new result folder.
 
-    The landing folder is ``source_dir`` itself, restricted to the report's table
-    files, so every file present is picked up as if it had just arrived.
+    A table that is a folder is the landing folder, and every file in it is picked up as
+    if it had just arrived. A table that is one file is read from ``source_dir`` by its name.
     """
+    name = f"{report.source_table}.parquet"
+    single = any(f.endswith(f"/{name}") for f in spark.read.parquet(f"{source_dir}/{name}").inputFiles())
+    landing = source_dir if single else f"{source_dir}/{name}"
     base = fresh_dir(spark, f"stream-{report.report_type.lower()}")
     result_dir, checkpoint_dir = f"{base}/result", f"{base}/checkpoint"
-    query = start(spark, source_dir, Sources(spark, source_dir), report, run_ts, result_dir, checkpoint_dir,
-                  flags=flags, file_glob=f"{report.source_table}*.parquet")
+    query = start(spark, landing, Sources(spark, source_dir), report, run_ts, result_dir, checkpoint_dir,
+                  flags=flags, file_glob=name if single else None)
     query.awaitTermination()
     return latest(spark, result_dir, flags_schema(report) if flags else totals_schema(report))

@@ -2,6 +2,7 @@ import glob
 import os
 import shutil
 
+import pytest
 from compare import same_bag
 from feed_audit.operators.outliers import days_to_rescrape
 from feed_audit.plans import pipeline as P
@@ -65,3 +66,14 @@ def test_flags_stream_ends_at_the_batch_flags(spark, sf0001, scratch):
 
 def test_inventory_stream_before_any_file_is_empty(spark, sf0001, scratch):
     assert TS.latest(spark, f"{scratch}/nothing", TS.totals_schema(INVENTORY)).count() == 0
+
+
+@pytest.mark.parametrize("report", [SELLOUT, INVENTORY])
+def test_tables_as_files_and_as_folders_give_the_batch_totals(spark, sf0001, scratch, report):
+    want = [tuple(r) for r in P.report_totals(P.Sources(spark, sf0001), report, RUN).collect()]
+    shutil.copytree(sf0001, f"{scratch}/tables", ignore=shutil.ignore_patterns(f"{report.source_table}*", "documents*", "lineitem*"))
+    spark.read.parquet(f"{sf0001}/{report.source_table}.parquet").repartition(2).write.parquet(f"{scratch}/tables/{report.source_table}.parquet")
+    for source in (sf0001, f"{scratch}/tables"):
+        got = [tuple(r) for r in TS.run_to_completion(spark, source, report, RUN).collect()]
+        ok, diff = same_bag(got, want)
+        assert want and ok, diff
