@@ -30,8 +30,8 @@ from feed_audit.llm import words as W
 # The split pattern of byte-level BPE vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Stretches of text remembered by a worker before the rare ones are forgotten.
-REMEMBERED = 400_000
+# Stretches of text remembered within a task before the rare ones are forgotten.
+REMEMBERED = 600_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -50,14 +50,26 @@ class Vocabulary:
 
     def __init__(self, source: str) -> None:
         self.source = source
-        self.ready, self.worker = False, None
+        self.ready, self.bytes = False, None
 
     def __getstate__(self) -> dict:
-        return {"source": self.source, "ready": False, "worker": None}
+        return {"source": self.source, "ready": False, "bytes": None}
+
+    def load_table(self) -> Vocabulary:
+        """Only what decoding needs: the bytes of every id, special ones included, one after another, with offsets."""
+        if self.bytes is None:
+            spec, chars = json.loads(self.source), byte_characters()
+            table = {i: bytes(chars[c] for c in t) for t, i in spec["model"]["vocab"].items()}
+            table |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+            entries = [table.get(i, b"") for i in range(max(table) + 1)]
+            self.offsets = np.concatenate([[0], np.cumsum([len(e) for e in entries])])
+            self.bytes = np.frombuffer(b"".join(entries), np.uint8)
+        return self
 
     def load(self) -> Vocabulary:
         if self.ready:
             return self
+        self.load_table()
         spec = json.loads(self.source)
         model, chars = spec["model"], byte_characters()
         ids = model["vocab"]
@@ -86,21 +98,10 @@ class Vocabulary:
         self.automaton.make_automaton()
         # The longest entry that is a proper prefix of each entry.
         self.shorter = [next((rank[b[:k]] for k in range(len(b) - 1, 0, -1) if b[:k] in rank), -1) for b in self.entries]
-        # Bytes of every id, special ones included, one after another, with offsets.
-        table = {i: b for b, i in self.id_of.items()} | {i: t.encode() for t, i in special.items()}
-        sizes = np.array([len(table.get(i, b"")) for i in range(max(table) + 1)])
-        self.offsets = np.concatenate([[0], np.cumsum(sizes)])
-        self.bytes = np.frombuffer(b"".join(table.get(i, b"") for i in range(max(table) + 1)), np.uint8)
         self.compatible: dict[tuple[int, int], bool] = {}
         self.ready = True
         return self
 
-    def encoder(self) -> Encoder:
-        """The encoder of this Python process, which keeps what it remembers from task to task."""
-        if self.worker is None:
-            self.worker = Encoder(self)
-        return self.worker
-
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge joins bytes across the border between two neighbouring tokens.
 
@@ -272,7 +273,7 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def decode(vocabulary: Vocabulary, column: pa.Array) -> pa.Array:
     """Texts of token ids; bytes that are no UTF-8 become replacement characters."""
-    v = vocabulary.load()
+    v = vocabulary.load_table()
     column = column.fill_null([]) if column.null_count else column
     lengths = np.diff(column.offsets.to_numpy())
     ids = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
@@ -306,8 +307,12 @@ class BytePairCoder:
         shared = self.shared
 
         def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = Encoder(shared.value)
             for column in texts:
-                yield shared.value.encoder().encode(column)
+                yield encoder.encode(column)
+            # An idle worker shall not hold on to memory.
+            del encoder
+            pa.default_memory_pool().release_unused()
 
         return F.arrow_udf(run, "array<int>").asNondeterministic()(text)
 

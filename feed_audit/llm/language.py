@@ -176,7 +176,7 @@ def _identify(network: Network, column: pa.Array) -> pa.Array:
     gaps, letters = W.space_table(), _letters()
     k = len(network.languages)
     names, scores = [], []
-    for _, _, data, offsets in W.slices(column, 12_000_000):
+    for _, _, data, offsets in W.slices(column, 6_000_000):
         starts, ends, first = W.word_bounds(data, offsets, gaps)
         # Long words in stretches; only words with a letter take part.
         count = np.concatenate([[0], np.cumsum(letters[data], dtype=np.int32)])
