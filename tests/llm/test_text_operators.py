@@ -11,7 +11,7 @@ from feed_audit.llm.decontamination import find_passages
 from feed_audit.llm.fingerprints import fingerprint_texts, within_radius
 from feed_audit.llm.language import identify, train, training_words
 from feed_audit.llm.language_model import score_texts
-from feed_audit.llm.licences import find_licences
+from feed_audit.llm.licences import NOTICES, OVERLAP, find_licences, telling_words, words_of
 from feed_audit.llm.near_duplicates import fingerprint, near_duplicate_groups
 from feed_audit.llm.repeated_passages import cut_repeats
 from feed_audit.llm.url_rules import judge_urls, rule_table, site_rule
@@ -139,3 +139,10 @@ def test_licences(spark, docs):
     extra = spark.createDataFrame([(100, "Some text.\nReleased under the MIT License.\nMore text.", "en", "", 1)], SCHEMA)
     got = {r.doc_id: [x.family for x in r.licences] for r in find_licences(docs.union(extra)).collect()}
     assert got == {r.doc_id: [] for r in docs.select("doc_id").collect()} | {100: ["MIT"]}
+
+
+def test_telling_words_miss_no_notice(spark):
+    """Without its telling words, no notice shares enough words with itself."""
+    notices = spark.createDataFrame([(n,) for group in NOTICES.values() for n in group], "notice string")
+    for r in notices.select(F.array_distinct(words_of(F.col("notice"))).alias("words")).collect():
+        assert len(set(r.words) - set(telling_words())) / len(r.words) < OVERLAP
