@@ -151,6 +151,14 @@ def join_star(wh: Warehouse) -> DataFrame:
     )
 
 
+def join_star_with_ids(wh: Warehouse) -> DataFrame:
+    """``join_star`` with the generated id of each fact in front."""
+    indicators = wh.table("indicators")
+    latest = indicators.where(F.col("execution_id") == latest_execution_id(indicators).scalar())
+    return with_names(latest, wh).select(
+        "id", "execution_id", "report_id", "client_id", "client", "provider_id", "provider", "daily", *S.MEASURES)
+
+
 def star_report(facts: DataFrame, wh: Warehouse) -> DataFrame:
     """Facts summed per client id, provider id and day over report types, ids only,
     sorted by client id, provider id and day."""

@@ -1,21 +1,32 @@
 """The results warehouse: six Parquet tables under one root folder.
 
 Tables are folders readable by any Spark job (``<root>/<table>``), with declared
-schemas. The fact table ``indicators`` is partitioned by ``execution_id`` so reading
-one execution touches one folder. Parquet has no keys or transactions, so uniqueness
-is enforced by anti-joins before each append; this is safe for one writer at a time.
+schemas. Each load writes a folder of its own inside the table (``load=<name>``), so runs
+that overlap never touch each other's files. The fact table ``indicators`` is further
+partitioned by ``execution_id``. Parquet has no keys: an anti-join before each append skips
+keys that are loaded, and readers keep the first load's row where two overlapping runs
+wrote the same key.
 """
 
 from __future__ import annotations
 
+import random
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feed_audit.sources import schemas as S
 
+# Fact ids are handed out in blocks. A load starts at a random one of the next ID_SPREAD
+# blocks, so that overlapping loads, which see the same highest id, do not share ids.
+ID_BLOCK = 1 << 24
+ID_SPREAD = 1 << 20
+
 
 class Warehouse:
     """Star schema of flagged days: ``indicators`` facts and five dimensions."""
@@ -36,9 +47,23 @@ class Warehouse:
         return True
 
     def table(self, table: str) -> DataFrame:
-        """A warehouse table, columns in declared order."""
-        schema = S.WAREHOUSE_TABLES[table][0]
-        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
+        """A warehouse table with one row per key, columns in declared order."""
+        schema, key, _ = S.WAREHOUSE_TABLES[table]
+        keys = S.FACT_KEY if table == "indicators" else (key,)
+        rest = [c for c in schema.names if c not in keys]
+        stored = StructType([*schema.fields, StructField("load", StringType())])
+        rows = self.spark.read.schema(stored).parquet(self.path(table))
+        first = rows.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.coalesce("load", F.lit(""))).alias("_first"))
+        return first.select(*[F.col(c) if c in keys else F.col("_first")[c].alias(c) for c in schema.names])
+
+    def write_load(self, table: str, rows: DataFrame) -> None:
+        """Add ``rows`` to a table as a load of its own; load names ascend with time."""
+        load = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        writer = rows.write.mode("errorifexists")
+        parts = S.WAREHOUSE_TABLES[table][2]
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.parquet(f"{self.path(table)}/load={load}")
 
     # ---- definition ------------------------------------------------------------------
 
@@ -49,14 +74,8 @@ class Warehouse:
         """
         missing = [t for t in S.WAREHOUSE_TABLES if not self.exists(t)]
 
-        def make(table: str) -> None:
-            schema, _, parts = S.WAREHOUSE_TABLES[table]
-            writer = self.spark.createDataFrame([], schema).write.mode("errorifexists")
-            if parts:
-                writer = writer.partitionBy(*parts)
-            writer.parquet(self.path(table))
-
-        run_concurrently([lambda t=t: make(t) for t in missing])
+        run_concurrently([
+            lambda t=t: self.write_load(t, self.spark.createDataFrame([], S.WAREHOUSE_TABLES[t][0])) for t in missing])
         return missing
 
     # ---- loading ---------------------------------------------------------------------
@@ -67,13 +86,10 @@ class Warehouse:
         Among offered rows sharing a key one is kept. The anti-join reads the files
         listed when the write is planned, so the rows being appended are not seen.
         """
-        schema, key, parts = S.WAREHOUSE_TABLES[table]
+        schema, key, _ = S.WAREHOUSE_TABLES[table]
         offered = rows.select(*schema.names).dropDuplicates([key])
         new = offered.join(self.table(table).select(key), key, "left_anti")
-        writer = new.write.mode("append")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(self.path(table))
+        self.write_load(table, new)
 
     def insert_dimensions(self, rows: dict[str, DataFrame]) -> None:
         """``insert_if_absent`` for several dimensions, as concurrent jobs."""
@@ -84,7 +100,8 @@ class Warehouse:
 
         ``facts`` has the columns of ``schemas.FACT_COLUMNS``. Keys already in the table
         are skipped, so a retried load adds nothing. New ids exceed every id present
-        before: the current maximum is a scalar subquery of the same job.
+        before: the current maximum is a scalar subquery of the same job. They start at a
+        block of ids that no overlapping load uses (see ``ID_BLOCK``).
         ``execution_ids`` (those of ``facts``, when known) limit the duplicate check to
         those partitions of the table.
         """
@@ -94,10 +111,9 @@ class Warehouse:
         existing = self.table("indicators")
         loaded = existing.where(F.col("execution_id").isin(execution_ids)).select(*S.FACT_KEY)
         new = facts.join(loaded, list(S.FACT_KEY), "left_anti")
-        start = existing.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
-        numbered = number_rows(new, start)
-        numbered.select(*S.INDICATORS.names).write.mode("append").partitionBy("execution_id").parquet(
-            self.path("indicators"))
+        block = F.floor(F.coalesce(F.max("id"), F.lit(0)) / ID_BLOCK) + 1 + random.randrange(ID_SPREAD)
+        start = existing.agg((block * ID_BLOCK).cast("long")).scalar()
+        self.write_load("indicators", number_rows(new, start).select(*S.INDICATORS.names))
 
     # ---- querying --------------------------------------------------------------------
 

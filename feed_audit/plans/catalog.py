@@ -20,7 +20,7 @@ from feed_audit.operators import profiling as PF
 from feed_audit.operators import reconcile as R
 from feed_audit.operators import star as ST
 from feed_audit.operators import totals as T
-from feed_audit.operators.warehouse import Warehouse
+from feed_audit.operators.warehouse import Warehouse, run_concurrently
 from feed_audit.plans import pipeline as P
 from feed_audit.reports import INVENTORY, SELLOUT, ReportDefinition
 from feed_audit.session import fresh_dir, run_clock
@@ -169,10 +169,13 @@ def suspicious_days(spark: SparkSession, source_dir: str, run_ts: datetime = AUD
 
 
 def validate_day_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows of both feeds whose day label is unusable, with the reason."""
+    """Rows of both feeds whose day label is unusable, with the reason, written to a new quarantine table."""
     src = _src(spark, source_dir)
-    return T.validate_day_labels(src.facts(SELLOUT), SELLOUT).unionByName(
+    failing = T.validate_day_labels(src.facts(SELLOUT), SELLOUT).unionByName(
         T.validate_day_labels(src.facts(INVENTORY), INVENTORY))
+    path = fresh_dir(spark, "quarantine") + "/day_labels"
+    failing.write.parquet(path)
+    return spark.read.schema(failing.schema).parquet(path)
 
 
 def scrape_row_counts(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
@@ -300,15 +303,18 @@ def load_star_schema(spark: SparkSession, source_dir: str, run_ts: datetime = AU
 
 
 def results_report(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
-    """Stand-alone report after a sell-out and an inventory run in the same minute."""
+    """Stand-alone report after a sell-out and an inventory run in the same minute, also written as CSV."""
     wh = warehouse_after(spark, source_dir, [(SELLOUT, run_ts), (INVENTORY, run_ts)])
-    return R.results_report(wh)
+    report = R.results_report(wh)
+    csv_io.export_results_csv(report, fresh_dir(spark, "results-export") + "/results.csv")
+    return report
 
 
 def export_results_csv(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
     """The stand-alone report written as CSV and read back with line numbers."""
     path = fresh_dir(spark, "results-export") + "/results.csv"
-    csv_io.export_results_csv(results_report(spark, source_dir, run_ts), path)
+    wh = warehouse_after(spark, source_dir, [(SELLOUT, run_ts), (INVENTORY, run_ts)])
+    csv_io.export_results_csv(R.results_report(wh), path)
     return csv_io.read_results_csv(spark, path)
 
 
@@ -317,6 +323,13 @@ def join_star(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN
     return R.join_star(wh)
 
 
+def simultaneous_morning_runs(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
+    """Sell-out and inventory runs started together on one empty warehouse; its latest facts with ids and names."""
+    wh = new_warehouse(spark)
+    run_concurrently([lambda r=r: run_into(spark, source_dir, wh, r, run_ts) for r in REPORTS])
+    return R.join_star_with_ids(wh)
+
+
 def query_warehouse(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
     """Flagged days per client and report type of the latest execution, by SQL on the warehouse."""
     wh = warehouse_after(spark, source_dir, [(SELLOUT, run_ts), (INVENTORY, run_ts)])

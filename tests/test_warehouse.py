@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from feed_audit.operators import reconcile as R
 from feed_audit.operators import star as ST
-from feed_audit.operators.warehouse import Warehouse
+from feed_audit.operators.warehouse import Warehouse, run_concurrently
+from feed_audit.plans import catalog as C
 from feed_audit.plans import pipeline as P
 from feed_audit.reports import SELLOUT
 from feed_audit.sources import csv_io
@@ -132,6 +133,29 @@ def test_appended_ids_exceed_earlier_ones(spark, scratch):
     assert min(new_ids) > top and len(set(r.id for r in rows)) == 12
 
 
+def test_overlapping_loads_share_no_key_and_no_id(spark, scratch):
+    """Two writers that saw the same warehouse: made-up rows, partly with the same keys."""
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.create()
+    schema = S.schema(*[(n, S.INDICATORS[n].dataType) for n in S.FACT_COLUMNS])
+    facts = [spark.createDataFrame([(1, k, 1, p, 20261201, 1.0, 1.0, 0.0, 1.0) for p in range(5)], schema) for k in (1, 2)]
+    names = [spark.createDataFrame([(1, f"name {k}"), (k, f"own {k}")], S.CLIENTS) for k in (2, 3)]
+    run_concurrently([*[lambda f=f: wh.append_facts(f) for f in facts], *[lambda n=n: wh.insert_if_absent("clients", n) for n in names]])
+    # Both loads of one key in place, as when neither saw the other.
+    wh.write_load("clients", names[0])
+    rows = wh.table("indicators").collect()
+    assert len(rows) == 10 and len({r.id for r in rows}) == 10
+    assert sorted(r.client_id for r in wh.table("clients").collect()) == [1, 2, 3]
+
+
+def test_simultaneous_runs_equal_runs_in_turn(spark, sf0001):
+    together = C.simultaneous_morning_runs(spark, sf0001, RUN)
+    rows = together.collect()
+    assert len({r.id for r in rows}) == len(rows) > 0
+    in_turn = C.join_star(spark, sf0001, RUN)
+    assert sorted(map(tuple, together.drop("id").collect())) == sorted(map(tuple, in_turn.collect()))
+
+
 def test_backfill_equals_separate_runs(spark, sf0001, scratch):
     mornings = [datetime(2026, 12, d, 9, 30) for d in (28, 29, 30)]
     batch = P.backfill(spark, sf0001, f"{scratch}/batch", SELLOUT, list(reversed(mornings)))
