@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +96,50 @@ def validate_day_labels(facts: DataFrame, report: ReportDefinition) -> DataFrame
     )
 
 
+def repeated_rows(facts: DataFrame, report: ReportDefinition) -> DataFrame:
+    """Per run and valid day: its rows, and how many repeat an earlier one.
+
+    ``n_repeats`` counts repeats of store, product and all measures, ``n_same_item`` those of
+    store and product alone; nulls are equal. Rows are counted per product before they meet
+    per run, so a run with a large share of all rows stays spread over tasks.
+    """
+    day = ["client", "scrape_id", "_day"]
+    item = [*day, "store_code", "sku"]
+    rows = facts.withColumn("_day", parse_day("daily")).where(F.col("_day").isNotNull())
+    distinct = rows.groupBy(*item, *[src for src, _ in report.measures]).agg(F.count(F.lit(1)).alias("n"))
+    items = distinct.groupBy(*item).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_distinct"))
+    return items.groupBy(*day).agg(
+        F.sum("n").alias("n_rows"),
+        (F.sum("n") - F.sum("n_distinct")).alias("n_repeats"),
+        (F.sum("n") - F.count(F.lit(1))).alias("n_same_item"),
+    ).select(F.lit(report.source_table).alias("source"), "client", "scrape_id", day_label("_day").alias("daily"),
+             "n_rows", "n_repeats", "n_same_item")
+
+
+def missing_days(totals: DataFrame, scrapes: DataFrame, config: DataFrame, lo: date, hi: date) -> DataFrame:
+    """Days in ``[lo, hi]`` for which a configured source has no daily total.
+
+    ``n_runs`` counts the robot runs that cover the day, whatever their status; 0 means that
+    none was sent. A run covers the days between its two dates, in either order, or its start
+    day alone while it has no end.
+    """
+    start = F.col("report_start_date")
+    end = F.coalesce("report_end_date", start)
+    first, last = F.greatest(F.least(start, end), F.lit(lo)), F.least(F.greatest(start, end), F.lit(hi))
+    covered = (
+        scrapes.select("client", "config_report_id", first.alias("first"), last.alias("last")).where("first <= last")
+        .select("client", "config_report_id", F.explode(F.sequence("first", "last")).alias("_day"))
+        .groupBy("client", "config_report_id", "_day").agg(F.count(F.lit(1)).alias("n_runs"))
+    )
+    days = config.distinct().withColumn("_day", F.explode(F.sequence(F.lit(lo), F.lit(hi))))
+    return (
+        days.withColumn("daily", day_label("_day"))
+        .join(totals, [*SERIES, "daily"], "left_anti")
+        .join(covered, ["client", "config_report_id", "_day"], "left")
+        .select(*SERIES, "daily", F.coalesce("n_runs", F.lit(0)).cast("long").alias("n_runs"))
+    )
+
+
 def scrape_row_counts(facts: DataFrame, attached: DataFrame, report: ReportDefinition) -> DataFrame:
     """Row volume, bad-label count and valid day span of each selected run of ``report``.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feed_audit.functions.expressions import trailing_window
 from feed_audit.operators import extract as X
@@ -178,6 +179,21 @@ def validate_day_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(failing.schema).parquet(path)
 
 
+def source_row_dedup_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of each scrape and day that repeat an earlier one, which shows pages scraped twice."""
+    src = _src(spark, source_dir)
+    return T.repeated_rows(src.facts(SELLOUT), SELLOUT).unionByName(T.repeated_rows(src.facts(INVENTORY), INVENTORY))
+
+
+def missing_days(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
+    """Days of the window on which a configured source delivered no row, which no outlier test sees."""
+    src = _src(spark, source_dir)
+    ts = run_clock(run_ts)
+    config = src.report_config().where(F.col("report_type").isin([r.report_type for r in REPORTS]))
+    totals = [P.report_totals(src, r, ts).select(*T.SERIES, "daily") for r in REPORTS]
+    return T.missing_days(totals[0].union(totals[1]), src.scrape_log(), config, *trailing_window(ts, P.LOOKBACK_DAYS))
+
+
 def scrape_row_counts(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
     src = _src(spark, source_dir)
     attached = P.selected_runs(src, run_clock(run_ts))
@@ -415,7 +431,8 @@ def backfill_daily_runs(spark: SparkSession, source_dir: str, first_day: datetim
     while ts <= run_clock(last_day):
         times.append(ts)
         ts += timedelta(days=1)
-    wh = P.backfill(spark, source_dir, fresh_dir(spark, "warehouse"), SELLOUT, times)
+    wh = P.backfill(spark, source_dir, fresh_dir(spark, "warehouse"), SELLOUT, times,
+                    output_dir=fresh_dir(spark, "runs"))
     return facts_without_id(wh)
 
 

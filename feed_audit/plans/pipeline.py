@@ -219,15 +219,18 @@ def run_report(spark: SparkSession, source_dir: str, warehouse_root: str, output
 
 
 def backfill(spark: SparkSession, source_dir: str, warehouse_root: str, report: ReportDefinition,
-             run_times: list[datetime | str], lookback_days: int = LOOKBACK_DAYS, tolerance: float = 0.2) -> Warehouse:
+             run_times: list[datetime | str], lookback_days: int = LOOKBACK_DAYS, tolerance: float = 0.2,
+             output_dir: str | None = None) -> Warehouse:
     """Replay the run of ``report`` for several run times into one warehouse.
 
     Each run keeps its own window and execution id, but the flags of all of them come
     from one pass over the feed: every selected run is tagged with the execution ids
     whose window selects it, and the execution id joins the grouping and series keys.
     The executions are then loaded oldest first, each with its dimensions, facts and
-    load checks, exactly as separate runs would load them. The per-run exports are
-    not written.
+    load checks, exactly as separate runs would load them. With ``output_dir``, each
+    run's raw extract, quarantined rows and results report are written there too, in
+    folders ``raw_extract.csv``, ``quarantine`` and ``results.csv`` that are new and hold one
+    ``execution_id=<id>`` folder per run.
     """
     times = sorted(run_clock(t) for t in run_times)
     src = Sources(spark, source_dir)
@@ -243,6 +246,15 @@ def backfill(spark: SparkSession, source_dir: str, warehouse_root: str, report:
     attached = attached.checkpoint()
     by = ("execution_id",)
     rows = X.rows_with_provider(src.facts(report), attached, report, by)
+    if output_dir:
+        runs = X.runs_of(attached, report, by).drop("provider").distinct()
+        run_concurrently([
+            lambda: csv_io.write_csv(
+                rows.select(*by, "daily", *[F.col(s).cast("double").alias(d) for s, d in report.measures]),
+                f"{output_dir}/raw_extract.csv", parts=by),
+            lambda: validate_day_labels(src.facts(report), report).join(runs, ["client", "scrape_id"])
+            .write.partitionBy(*by).parquet(f"{output_dir}/quarantine"),
+        ])
     flagged_all = O.days_to_rescrape(daily_totals(rows, report, by), report, by=by).drop("report_type").checkpoint()
     report_id = report_id_of(registries, report)
     wh = Warehouse(spark, warehouse_root)
@@ -251,6 +263,8 @@ def backfill(spark: SparkSession, source_dir: str, warehouse_root: str, report:
         flagged = as_load_rows(flagged_all.where(F.col("execution_id") == exec_id).drop("execution_id"), report)
         keyed = load_star_schema(spark, wh, flagged, registries, ts, check_registries=False)
         R.require_passed(R.reconcile_load(keyed, wh, exec_id, report_id, tolerance))
+        if output_dir:
+            csv_io.export_results_csv(run_results(wh, exec_id, report_id), f"{output_dir}/results.csv/execution_id={exec_id}")
     return wh
 
 

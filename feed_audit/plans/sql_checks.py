@@ -265,6 +265,33 @@ EXPORT_RESULTS_CSV = f"""
 SELECT CAST(row_number() OVER (ORDER BY client_id, provider_id, daily) AS INTEGER) AS line, *
 FROM ({RESULTS_REPORT})"""
 
+def _repeated_rows(table: str, measures: str) -> str:
+    return f"""
+SELECT '{table}' AS source, client, scrape_id, strftime(day, '%Y/%m/%d') AS daily, COUNT(*) AS n_rows,
+       COUNT(*) - COUNT(DISTINCT (COALESCE('v' || store_code, ''), COALESCE('v' || sku, ''), {measures})) AS n_repeats,
+       COUNT(*) - COUNT(DISTINCT (COALESCE('v' || store_code, ''), COALESCE('v' || sku, ''))) AS n_same_item
+FROM (SELECT *, {_day('daily')} AS day FROM {table}) WHERE day IS NOT NULL GROUP BY client, scrape_id, day"""
+
+
+SOURCE_ROW_DEDUP_REPORT = (
+    _repeated_rows("sellout_rows", "COALESCE(CAST(pos_qty AS VARCHAR), ''), COALESCE(CAST(pos_sales AS VARCHAR), '')")
+    + " UNION ALL " + _repeated_rows("inventory_rows", "COALESCE(CAST(curr_on_hand_qty AS VARCHAR), '')"))
+
+MISSING_DAYS = f"""
+WITH {_selected()}, {_rows('sellout_rows', 'SELLOUT')}, {_rows('inventory_rows', 'INVENTORY')},
+present AS (
+  SELECT DISTINCT 'SELLOUT' AS report_type, client, provider, day FROM sellout_rows_p
+  UNION ALL SELECT DISTINCT 'INVENTORY', client, provider, day FROM inventory_rows_p
+),
+days AS (SELECT CAST(d AS DATE) AS day FROM generate_series({_LO}, {_HI}, INTERVAL 1 DAY) g(d))
+SELECT c.report_type, c.client, c.provider, strftime(d.day, '%Y/%m/%d') AS daily,
+       (SELECT COUNT(*) FROM scrape_log s WHERE s.client = c.client AND s.config_report_id = c.config_report_id
+        AND d.day BETWEEN LEAST(report_start_date, COALESCE(report_end_date, report_start_date))
+                      AND GREATEST(report_start_date, COALESCE(report_end_date, report_start_date))) AS n_runs
+FROM (SELECT DISTINCT * FROM report_config WHERE report_type IN ('SELLOUT', 'INVENTORY')) c CROSS JOIN days d
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.report_type = c.report_type AND p.client = c.client
+                  AND p.provider = c.provider AND p.day = d.day)"""
+
 JOIN_STAR = _ALL + f"""
 SELECT execution_id, report_id, client_id, client, provider_id, provider, daily,
        scrapper_pos_qty, scrapper_pos_sales, scrapper_curr_on_hand_qty, scrapper_rows
@@ -437,6 +464,8 @@ BY_QUERY = {
     "results_report": RESULTS_REPORT,
     "export_results_csv": EXPORT_RESULTS_CSV,
     "join_star": JOIN_STAR,
+    "source_row_dedup_report": SOURCE_ROW_DEDUP_REPORT,
+    "missing_days": MISSING_DAYS,
     "latest_execution_id": LATEST_EXECUTION_ID,
     "filter_latest_execution": FILTER_LATEST_EXECUTION,
     "loaded_daily_totals": LOADED_DAILY_TOTALS,

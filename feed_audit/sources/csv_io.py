@@ -35,13 +35,15 @@ _WRITE_OPTIONS = {**_OPTIONS, "emptyValue": '""'}
 _READ_OPTIONS = {**_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true"}
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, order: tuple[str, ...] = ()) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, order: tuple[str, ...] = (),
+              parts: tuple[str, ...] = ()) -> None:
     """Write ``df`` as a CSV folder with a header line.
 
     ``single_file`` writes one file, for small reports. Its lines follow ``order``.
+    ``parts`` names columns whose values become folders instead of fields.
     """
     out = df.repartition(1).sortWithinPartitions(*order) if single_file else df
-    out.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").partitionBy(*parts).options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:

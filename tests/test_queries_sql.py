@@ -17,6 +17,7 @@ SOURCE_JOBS = [
     "validate_day_labels", "scrape_row_counts", "flagged_day_sources", "lookup_client_id",
     "lookup_provider_id", "lookup_report_id", "validate_registries", "assign_keys", "dim_daily", "dim_reports",
     "dim_clients", "dim_providers", "fact_indicators", "raw_daily_totals", "profile_daily_totals", "preview_raw",
+    "source_row_dedup_report", "missing_days",
 ]
 
 
@@ -74,7 +75,8 @@ def test_streams_end_equal_to_batch(spark, sf001, name):
 
 
 ODD_JOBS = ["filter_scrapes_in_window", "extract_sellout", "daily_totals_sellout", "daily_totals_inventory",
-            "iqr_fences", "suspicious_days", "validate_day_labels", "scrape_row_counts", "assign_keys"]
+            "iqr_fences", "suspicious_days", "validate_day_labels", "scrape_row_counts", "assign_keys",
+            "source_row_dedup_report"]
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)

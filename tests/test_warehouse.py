@@ -158,10 +158,17 @@ def test_simultaneous_runs_equal_runs_in_turn(spark, sf0001):
 
 def test_backfill_equals_separate_runs(spark, sf0001, scratch):
     mornings = [datetime(2026, 12, d, 9, 30) for d in (28, 29, 30)]
-    batch = P.backfill(spark, sf0001, f"{scratch}/batch", SELLOUT, list(reversed(mornings)))
+    batch = P.backfill(spark, sf0001, f"{scratch}/batch", SELLOUT, list(reversed(mornings)), output_dir=f"{scratch}/mornings")
     single = Warehouse(spark, f"{scratch}/single")
     for ts in mornings:
-        P.run_report(spark, sf0001, single.root, f"{scratch}/out", SELLOUT, ts)
+        own = P.run_report(spark, sf0001, single.root, f"{scratch}/out", SELLOUT, ts)
+        part = f"execution_id={own.execution_id}"
+        for name, path in (("raw_extract.csv", own.raw_csv), ("results.csv", own.results_csv)):
+            declared = SELLOUT.raw_export_schema if name == "raw_extract.csv" else S.RESULTS_REPORT
+            got, want = csv_io.read_csv(spark, f"{scratch}/mornings/{name}/{part}", declared), csv_io.read_csv(spark, path, declared)
+            assert want.count() == got.count() > 0 and want.exceptAll(got).isEmpty()
+        bad, want = spark.read.parquet(f"{scratch}/mornings/quarantine/{part}"), spark.read.parquet(own.quarantine)
+        assert sorted(r.row_id for r in bad.collect()) == sorted(r.row_id for r in want.collect())
     def facts(wh):
         return sorted(tuple(r) for r in wh.table("indicators").select(*S.FACT_COLUMNS).collect())
 
