@@ -32,6 +32,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # Stretches of text remembered within a task before the rare ones are forgotten.
 REMEMBERED = 600_000
+# Answers of the pair test that a worker remembers; others are worked out again.
+COMPATIBLE = 300_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -128,7 +130,7 @@ class Vocabulary:
                 before, a = a, self.parts[a][1]
             else:
                 before, b = b + 1, self.parts[b][0]
-        if len(self.compatible) < 4_000_000:
+        if len(self.compatible) < COMPATIBLE:
             self.compatible[(left, right)] = apart
         return apart
 
@@ -241,9 +243,9 @@ class Encoder:
             self.number[stretch] = len(self.sizes) - 1
         return len(self.sizes) - 1
 
-    def encode(self, column: pa.Array) -> pa.Array:
-        """Token ids of each text; a null text has none."""
-        v, out = self.vocabulary, []
+    def encode(self, column: pa.Array) -> Iterator[pa.Array]:
+        """Token ids of each text, in pieces of a few hundred rows or one long text; a null text has none."""
+        v = self.vocabulary
         id_of = np.concatenate([v.ids, np.arange(len(v.offsets) - 1, dtype=np.int32)])
         for first, last, data, offsets in W.slices(column, 1_000_000):
             if len(self.sizes) > REMEMBERED:
@@ -261,8 +263,7 @@ class Encoder:
             ids = id_of[np.array(self.ranks, np.int32)]
             after = np.concatenate([[0], np.cumsum(sizes[which])])
             ids = ids[spread((np.cumsum(sizes) - sizes)[which], sizes[which])]
-            out.append(pa.ListArray.from_arrays(pa.array(after[ends], pa.int32()), pa.array(ids, pa.int32())))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
+            yield pa.ListArray.from_arrays(pa.array(after[ends], pa.int32()), pa.array(ids, pa.int32()))
 
 
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -271,17 +272,17 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
-def decode(vocabulary: Vocabulary, column: pa.Array) -> pa.Array:
-    """Texts of token ids; bytes that are no UTF-8 become replacement characters."""
+def decode(vocabulary: Vocabulary, column: pa.Array) -> Iterator[pa.Array]:
+    """Texts of token ids, in pieces; bytes that are no UTF-8 become replacement characters."""
     v = vocabulary.load_table()
     column = column.fill_null([]) if column.null_count else column
     lengths = np.diff(column.offsets.to_numpy())
-    ids = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    out, row, done = [], 0, 0
+    ids = column.flatten().to_numpy(zero_copy_only=False)
+    row, done = 0, 0
     ends = np.cumsum(lengths)
     while row < len(lengths):
         last = max(row + 1, int(np.searchsorted(ends, done + 1_000_000, "right")))
-        part = ids[done : ends[last - 1]]
+        part = ids[done : ends[last - 1]].astype(np.int64)
         sizes = v.offsets[part + 1] - v.offsets[part]
         raw = v.bytes[spread(v.offsets[part], sizes)].tobytes()
         at = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], ends[row:last] - done])]
@@ -290,9 +291,8 @@ def decode(vocabulary: Vocabulary, column: pa.Array) -> pa.Array:
             texts.validate(full=True)
         except pa.ArrowInvalid:
             texts = pa.array([raw[at[k] : at[k + 1]].decode(errors="replace") for k in range(last - row)], pa.string())
-        out.append(texts)
+        yield texts
         row, done = last, int(ends[last - 1])
-    return pa.concat_arrays(out) if out else pa.array([], pa.string())
 
 
 class BytePairCoder:
@@ -309,10 +309,7 @@ class BytePairCoder:
         def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = Encoder(shared.value)
             for column in texts:
-                yield encoder.encode(column)
-            # An idle worker shall not hold on to memory.
-            del encoder
-            pa.default_memory_pool().release_unused()
+                yield from encoder.encode(column)
 
         return F.arrow_udf(run, "array<int>").asNondeterministic()(text)
 
@@ -322,6 +319,22 @@ class BytePairCoder:
 
         def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for column in columns:
-                yield decode(shared.value, column)
+                yield from decode(shared.value, column)
 
         return F.arrow_udf(run, "string").asNondeterministic()(ids)
+
+    def encode_and_decode(self, text: Column | str) -> Column:
+        """struct<token_ids,decoded>: the token ids of each whole text, and the text that they decode to.
+
+        Gives what ``encode`` and ``decode`` give in turn, with one Python worker for both.
+        """
+        shared = self.shared
+
+        def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = Encoder(shared.value)
+            for column in texts:
+                for ids in encoder.encode(column):
+                    decoded = pa.concat_arrays(decode(shared.value, ids))
+                    yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+        return F.arrow_udf(run, "token_ids array<int>, decoded string").asNondeterministic()(text)

@@ -34,12 +34,12 @@ def vocabulary_path() -> str:
 def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the text decoded from them."""
     coder = BytePairCoder(spark, vocabulary_path())
-    docs = read(spark, source_dir, "documents").select("doc_id", coder.encode("text").alias("ids"))
+    docs = read(spark, source_dir, "documents").select("doc_id", coder.encode_and_decode("text").alias("coded"))
     return docs.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        digest(coder.decode("ids")).alias("decoded_sha256"),
+        F.size("coded.token_ids").cast("bigint").alias("n_tokens"),
+        digest(F.array_join(F.col("coded.token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        digest(F.col("coded.decoded")).alias("decoded_sha256"),
     )
 
 

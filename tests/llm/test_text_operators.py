@@ -74,10 +74,12 @@ def test_tokens_equal_the_public_library(docs, rows, spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole, coder = tokenizers.Tokenizer.from_file(path), BytePairCoder(spark, path)
-    coded = docs.select("doc_id", coder.encode("text").alias("ids")).select("*", coder.decode("ids").alias("back"))
+    coded = docs.select("doc_id", coder.encode("text").alias("ids"), coder.encode_and_decode("text").alias("both"))
+    coded = coded.select("*", coder.decode("ids").alias("back"))
     for r in coded.collect():
         text = rows[r.doc_id][1] or ""
         assert (r.ids, r.back) == (whole.encode(text, add_special_tokens=False).ids, text)
+        assert (r.both.token_ids, r.both.decoded) == (r.ids, text)
 
 
 @pytest.mark.parametrize("most_bytes", [10**6, 300])
