@@ -143,6 +143,22 @@ def test_licences(spark, docs):
     assert got == {r.doc_id: [] for r in docs.select("doc_id").collect()} | {100: ["MIT"]}
 
 
+def test_reserved_rights(spark):
+    """Made-up notices; a reservation of some rights is none of all rights."""
+    texts = ["Some text.\nAll rights reserved.", "Copyright 2020 Example Ltd. All rights reserved.", "Tous droits réservés.",
+             "Some rights reserved.", "All seats are reserved.", "They have all rights."]
+    docs = spark.createDataFrame([*enumerate(texts), *((k, f"w{k} x{k} y{k % 7}") for k in range(10, 60))], "doc_id int, text string")
+    got = {r.doc_id: [x.family for x in r.licences] for r in find_licences(docs).collect()}
+    assert got == {k: ["All-Rights-Reserved"] if k < 3 else [] for k in got}
+
+
+def test_every_licence_line_of_the_sample_is_found(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where("line rlike '(?i)licen[sc]e|rights reserved'")
+    found = find_licences(docs).select("doc_id", F.explode("licences.paragraph").alias("line"))
+    assert lines.count() > 0 and lines.exceptAll(found).count() == 0
+
+
 def test_telling_words_miss_no_notice(spark):
     """Without its telling words, no notice shares enough words with itself."""
     notices = spark.createDataFrame([(n,) for group in NOTICES.values() for n in group], "notice string")
