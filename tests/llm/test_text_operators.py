@@ -152,6 +152,19 @@ def test_reserved_rights(spark):
     assert got == {k: ["All-Rights-Reserved"] if k < 3 else [] for k in got}
 
 
+def test_wrapped_notices(spark):
+    """Notices broken over lines, alone, as a comment, and between lines of made-up prose."""
+    bsd = ["Redistribution and use in source and binary forms, with or without", "modification, are permitted provided that the following conditions", "are met:"]
+    prose = [" ".join(f"w{i}x{k}" for k in range(15)) for i in range(6)]
+    texts = ["\n".join(bsd), "\n".join(f" * {x}" for x in bsd), "\n".join([*prose[:3], *bsd, *prose[3:]]),
+             "\n".join([*prose, bsd[0], "", bsd[1]]), "\n".join([*prose, "Released under the MIT License.", *prose])]
+    docs = spark.createDataFrame([*enumerate(texts), *((k, f"v{k} x{k} y{k % 7}") for k in range(10, 60))], "doc_id int, text string")
+    got = {r.doc_id: r.licences for r in find_licences(docs).collect()}
+    assert {k: [x.family for x in v] for k, v in got.items() if v} == {0: ["BSD"], 1: ["BSD"], 2: ["BSD"], 4: ["MIT"]}
+    assert got[0][0].overlap == 1 and got[2][0].paragraph.startswith(texts[0])
+    assert got[4][0].paragraph == "Released under the MIT License."
+
+
 def test_every_licence_line_of_the_sample_is_found(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where("line rlike '(?i)licen[sc]e|rights reserved'")
