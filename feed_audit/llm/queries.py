@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 
 from feed_audit.llm.bpe import BytePairCoder
 from feed_audit.llm.decontamination import find_passages
+from feed_audit.llm.filter_audit import audit_filters, quality_failures
 from feed_audit.llm.language import identify, train, training_words
 from feed_audit.llm.language_model import score_texts
 from feed_audit.llm.licences import find_licences
 from feed_audit.llm.near_duplicates import fingerprint, near_duplicate_groups
+from feed_audit.llm.packing import WordTokenizer, pack
 from feed_audit.llm.repeated_passages import cut_repeats
+from feed_audit.llm.storage import stored
 from feed_audit.llm.url_rules import UNWANTED_SITES, judge_urls, rule_table, site_rule, word_rule
+from feed_audit.llm.vector_codes import compress
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -26,9 +31,9 @@ def digest(text: Column) -> Column:
     return F.sha2(F.encode(text, "UTF-8"), 256)
 
 
-def vocabulary_path() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names, by default the byte-level one."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,3 +112,33 @@ def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
 def licences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The licence notices of each document: family, probability, likeness to known notices, and the paragraph."""
     return find_licences(read(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 4096 tokens, with a checksum of each piece."""
+    with open(vocabulary_path("word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = WordTokenizer(file.read(), end=2)
+    pieces = pack(read(spark, source_dir, "documents").select("doc_id", "text"), tokenizer)
+    return pieces.select(
+        "doc.doc_id", "start", F.col("n_tokens").alias("length"), F.crc32("tokens").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of five quality filters removes per language, at every step of every order they can run in."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"))
+    labels = read(spark, source_dir, "labels").groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    return audit_filters(quality_failures(docs).join(labels, "doc_id", "left"), "ABCDE")
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four-byte code of each vector, its coding error, and the error summed over all vectors with its label."""
+    coded, books = compress(read(spark, source_dir, "embeddings").select("vec_id", "embedding", "label"))
+    coded = stored(coded.select("row.*", "codes", "error"), "vector-codes")
+    numbers = ",".join(str(int(x)) for book in books for entry in book for x in entry)
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
