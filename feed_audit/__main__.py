@@ -64,8 +64,8 @@ def main(argv: list[str] | None = None) -> int:
         days = P.days_to_rescrape(P.Sources(spark, args.source_dir), REPORTS[args.report.upper()], run_clock(args.run_ts))
         print_all(days.orderBy("client", "provider", "daily"))
     else:
-        csv_io.export_results_csv(R.results_report(Warehouse(spark, args.warehouse)), args.output)
-        print(f"results: {args.output}")
+        report = R.results_report(Warehouse(spark, args.warehouse))
+        print("results:", csv_io.publish(spark, args.output, lambda path: csv_io.export_results_csv(report, path)))
     return 0
 
 

@@ -28,10 +28,10 @@ def strip_label(c: Column | str) -> Column:
 def has_day_shape(label: Column) -> Column:
     """True when ``label`` is four ASCII digits, slash, two digits, slash, two digits.
 
-    Every digit is mapped to one letter (and that letter itself dropped) and the result
+    Every digit is mapped to one letter (and that letter itself to another) and the result
     compared with the pattern, which costs far less per row than a regular expression.
     """
-    return F.translate(label, "0123456789d", "dddddddddd") == F.lit("dddd/dd/dd")
+    return F.translate(label, "0123456789d", "ddddddddddx") == F.lit("dddd/dd/dd")
 
 
 def parse_day(c: Column | str) -> Column:

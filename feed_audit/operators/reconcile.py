@@ -25,30 +25,14 @@ def _daily_labels(wh: Warehouse) -> DataFrame:
     return wh.table("daily").select(F.col("daily_id").cast("long").alias("daily_id"), "daily")
 
 
-def latest_execution_id(indicators: DataFrame) -> DataFrame:
+def latest_execution_id(wh: Warehouse) -> DataFrame:
     """One row: the highest execution_id among the facts, null when there are none."""
-    return indicators.agg(F.max("execution_id").cast("long").alias("execution_id"))
+    return wh.spark.createDataFrame([(wh.latest_run(),)], "execution_id long")
 
 
-def filter_latest_execution(indicators: DataFrame) -> DataFrame:
-    """Facts of the highest execution id, whatever their report type.
-
-    Execution ids have minute resolution, so two report types run in the same minute
-    are both "latest".
-    """
-    latest = latest_execution_id(indicators)
-    return indicators.where(F.col("execution_id") == latest.scalar()).select(*S.FACT_COLUMNS)
-
-
-def facts_of(indicators: DataFrame, execution_id: int | None = None, report_id: int | None = None) -> DataFrame:
-    """Facts of one execution (and report), or of the latest execution when not given."""
-    if execution_id is None:
-        facts = filter_latest_execution(indicators)
-    else:
-        facts = indicators.where(F.col("execution_id") == F.lit(execution_id).cast("long"))
-    if report_id is not None:
-        facts = facts.where(F.col("report_id") == report_id)
-    return facts.select(*S.FACT_COLUMNS)
+def filter_latest_execution(wh: Warehouse) -> DataFrame:
+    """Facts of the highest execution id, whatever their report type; no older ones are read."""
+    return wh.facts().select(*S.FACT_COLUMNS)
 
 
 def loaded_daily_totals(wh: Warehouse, execution_id: int | None = None, report_id: int | None = None) -> DataFrame:
@@ -56,7 +40,7 @@ def loaded_daily_totals(wh: Warehouse, execution_id: int | None = None, report_i
 
     Facts without a day row drop out. Names are ``database_*``.
     """
-    facts = facts_of(wh.table("indicators"), execution_id, report_id)
+    facts = wh.facts(execution_id, report_id)
     daily = _daily_labels(wh)
     return facts.join(daily, "daily_id").groupBy("daily").agg(
         *[F.coalesce(F.sum(src), F.lit(0.0)).alias(f"database_{name}") for name, src in CHECKED.items()]
@@ -75,7 +59,7 @@ def grand_totals(computed: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def loaded_days(wh: Warehouse, execution_id: int | None = None, report_id: int | None = None) -> DataFrame:
     """Distinct day labels of one execution's facts (latest when not given)."""
-    facts = facts_of(wh.table("indicators"), execution_id, report_id)
+    facts = wh.facts(execution_id, report_id)
     daily = _daily_labels(wh)
     return facts.join(daily, "daily_id").select("daily").distinct()
 
@@ -98,7 +82,7 @@ def reconcile_load(computed: DataFrame, wh: Warehouse, execution_id: int, report
     distinct days and passes when every loaded day was computed (a computed day never
     loaded passes). Both sides meet in one union, summed per day and then overall.
     """
-    loaded = facts_of(wh.table("indicators"), execution_id, report_id).join(_daily_labels(wh), "daily_id")
+    loaded = wh.facts(execution_id, report_id).join(_daily_labels(wh), "daily_id")
     both = computed.select("daily", *S.MEASURES, F.lit(True).alias("_c")).unionByName(
         loaded.select("daily", *S.MEASURES, F.lit(False).alias("_c")))
     per_day = both.groupBy("daily").agg(
@@ -146,16 +130,14 @@ def with_names(facts: DataFrame, wh: Warehouse) -> DataFrame:
 
 def join_star(wh: Warehouse) -> DataFrame:
     """Latest execution's facts with day, provider and client names beside their ids."""
-    return with_names(filter_latest_execution(wh.table("indicators")), wh).select(
+    return with_names(filter_latest_execution(wh), wh).select(
         "execution_id", "report_id", "client_id", "client", "provider_id", "provider", "daily", *S.MEASURES
     )
 
 
 def join_star_with_ids(wh: Warehouse) -> DataFrame:
     """``join_star`` with the generated id of each fact in front."""
-    indicators = wh.table("indicators")
-    latest = indicators.where(F.col("execution_id") == latest_execution_id(indicators).scalar())
-    return with_names(latest, wh).select(
+    return with_names(wh.facts(), wh).select(
         "id", "execution_id", "report_id", "client_id", "client", "provider_id", "provider", "daily", *S.MEASURES)
 
 
@@ -172,7 +154,7 @@ def star_report(facts: DataFrame, wh: Warehouse) -> DataFrame:
 
 def results_report(wh: Warehouse) -> DataFrame:
     """The latest execution's flagged days summed over both report types, ids only."""
-    return star_report(filter_latest_execution(wh.table("indicators")), wh)
+    return star_report(filter_latest_execution(wh), wh)
 
 
 def flag_history(wh: Warehouse) -> DataFrame:

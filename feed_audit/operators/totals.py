@@ -48,31 +48,32 @@ def daily_totals(rows: DataFrame, report: ReportDefinition, by: tuple[str, ...]
     )
 
 
-def run_day_totals(rows: DataFrame, report: ReportDefinition) -> DataFrame:
-    """Sums and row count per (client, provider, valid day, run), in the source types.
+def run_day_totals(rows: DataFrame, report: ReportDefinition, by: tuple[str, ...] = ("client", "provider")) -> DataFrame:
+    """Sums and row count per ``by``, valid day and run, in the source types.
 
     Summing these again per (client, provider, day) gives exactly ``daily_totals``, so
-    one pass over the feed serves both the totals and the per-run breakdown.
+    one pass over the feed serves both the totals and the per-run breakdown. ``rows`` may
+    already have the parsed day, as ``_day``.
     """
+    dated = rows if "_day" in rows.columns else rows.withColumn("_day", parse_day("daily"))
     return (
-        rows.withColumn("_day", parse_day("daily"))
-        .where(F.col("_day").isNotNull())
-        .groupBy("client", "provider", "_day", "scrape_id")
+        dated.where(F.col("_day").isNotNull())
+        .groupBy(*by, "_day", "scrape_id")
         .agg(*[F.sum(src).alias(src) for src, _ in report.measures], F.count(F.lit(1)).alias("n_rows"))
     )
 
 
-def daily_totals_from_runs(per_run: DataFrame, report: ReportDefinition) -> DataFrame:
-    """``daily_totals`` from the per-run sums of ``run_day_totals``."""
+def daily_totals_from_runs(per_run: DataFrame, report: ReportDefinition, by: tuple[str, ...] = ()) -> DataFrame:
+    """``daily_totals`` from the per-run sums of ``run_day_totals``; ``by`` as there, kept first."""
     sums = [
         F.coalesce(F.sum(src), F.lit(0)).cast("double").alias(dst)
         for src, dst in report.measures
     ]
     return (
-        per_run.groupBy("client", "provider", "_day")
+        per_run.groupBy(*by, "client", "provider", "_day")
         .agg(*sums, F.sum("n_rows").cast("double").alias(ROWS))
         .select(
-            F.lit(report.report_type).alias("report_type"), "client", "provider",
+            *by, F.lit(report.report_type).alias("report_type"), "client", "provider",
             day_label("_day").alias("daily"), *report.metrics,
         )
     )

@@ -94,10 +94,11 @@ def extract_inventory(spark: SparkSession, source_dir: str, run_ts: datetime = A
 
 
 def export_raw_csv(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
-    """Write the raw sell-out extract as CSV in a new folder and read it back."""
-    path = fresh_dir(spark, "raw-export") + "/raw_sellout.csv"
-    csv_io.export_raw_csv(_extract(spark, source_dir, SELLOUT, run_ts), path, SELLOUT.raw_export_schema)
-    return csv_io.scan_raw_csv(spark, path, SELLOUT.raw_export_schema)
+    """Publish the raw sell-out extract as CSV and read back what is found at its place."""
+    place = fresh_dir(spark, "raw-export") + "/raw_sellout.csv"
+    extracted = _extract(spark, source_dir, SELLOUT, run_ts)
+    csv_io.publish(spark, place, lambda path: csv_io.export_raw_csv(extracted, path, SELLOUT.raw_export_schema))
+    return csv_io.scan_raw_csv(spark, place, SELLOUT.raw_export_schema)
 
 
 def scan_raw_csv(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
@@ -327,11 +328,24 @@ def results_report(spark: SparkSession, source_dir: str, run_ts: datetime = AUDI
 
 
 def export_results_csv(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
-    """The stand-alone report written as CSV and read back with line numbers."""
-    path = fresh_dir(spark, "results-export") + "/results.csv"
+    """The stand-alone report published as CSV, read back from its place with line numbers."""
+    place = fresh_dir(spark, "results-export") + "/results.csv"
     wh = warehouse_after(spark, source_dir, [(SELLOUT, run_ts), (INVENTORY, run_ts)])
-    csv_io.export_results_csv(R.results_report(wh), path)
-    return csv_io.read_results_csv(spark, path)
+    csv_io.publish(spark, place, lambda path: csv_io.export_results_csv(R.results_report(wh), path))
+    return csv_io.read_results_csv(spark, place)
+
+
+def published_results(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS,
+                      previous_ts: datetime = PREVIOUS_RUN_TS) -> DataFrame:
+    """What readers find at each report type's fixed place after two mornings of runs: the newest results only."""
+    wh, output = new_warehouse(spark), fresh_dir(spark, "runs")
+    for ts in (previous_ts, run_ts):
+        for report in REPORTS:
+            P.run_report(spark, source_dir, wh.root, output, report, ts)
+    found = [
+        csv_io.read_results_csv(spark, f"{output}/{r.report_type.lower()}/results.csv")
+        .select(F.lit(r.report_type).alias("report_type"), "line", *S.RESULTS_REPORT.names) for r in REPORTS]
+    return found[0].unionByName(found[1])
 
 
 def join_star(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
@@ -370,12 +384,12 @@ def _three_runs(spark: SparkSession, source_dir: str, run_ts: datetime, previous
 
 def latest_execution_id(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS,
                         previous_ts: datetime = PREVIOUS_RUN_TS) -> DataFrame:
-    return R.latest_execution_id(_three_runs(spark, source_dir, run_ts, previous_ts).table("indicators"))
+    return R.latest_execution_id(_three_runs(spark, source_dir, run_ts, previous_ts))
 
 
 def filter_latest_execution(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS,
                             previous_ts: datetime = PREVIOUS_RUN_TS) -> DataFrame:
-    return R.filter_latest_execution(_three_runs(spark, source_dir, run_ts, previous_ts).table("indicators"))
+    return R.filter_latest_execution(_three_runs(spark, source_dir, run_ts, previous_ts))
 
 
 def loaded_daily_totals(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS,
@@ -393,7 +407,7 @@ def _sellout_sides(spark: SparkSession, source_dir: str, run_ts: datetime):
 
 def grand_totals(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
     wh, result, keyed = _sellout_sides(spark, source_dir, run_ts)
-    loaded = R.facts_of(wh.table("indicators"), result.execution_id, result.report_id)
+    loaded = wh.facts(result.execution_id, result.report_id)
     return R.grand_totals(ST.fact_indicators(keyed), loaded)
 
 

@@ -8,6 +8,11 @@ series at once:
         -> partial sums -> shuffle by (client, provider, day) -> final sums
         -> shuffle by series -> exact quartiles, fences, flags, gate -> flagged days
 
+A whole run reads the feed once: it writes the selected runs' rows, with the few columns it
+needs, and takes the quarantine, the raw export and the totals from there. Rows are summed per
+run and day before they meet providers or, when several mornings are replayed, the mornings
+that select their run.
+
 The flagged days are few (at most one row per series and day) and are checkpointed
 once, so loading, checking and reporting never re-read the feeds.
 """
@@ -21,15 +26,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feed_audit.functions.expressions import execution_id, trailing_window
+from feed_audit.functions.expressions import execution_id, parse_day, trailing_window
 from feed_audit.operators import extract as X
 from feed_audit.operators import outliers as O
 from feed_audit.operators import reconcile as R
 from feed_audit.operators import star as ST
-from feed_audit.operators.totals import daily_totals, validate_day_labels
+from feed_audit.operators.sizing import reduce_to
+from feed_audit.operators.totals import daily_totals, daily_totals_from_runs, run_day_totals, validate_day_labels
 from feed_audit.operators.warehouse import Warehouse, run_concurrently
 from feed_audit.reports import INVENTORY, SELLOUT, ReportDefinition
-from feed_audit.session import run_clock
+from feed_audit.session import run_clock, written_once
 from feed_audit.sources import csv_io
 from feed_audit.sources import readers as RD
 from feed_audit.sources import schemas as S
@@ -113,6 +119,30 @@ def suspicious_days(src: Sources, run_ts: datetime, reports: tuple[ReportDefinit
     return out
 
 
+def window_rows(src: Sources, report: ReportDefinition, attached: DataFrame) -> DataFrame:
+    """The selected runs' feed rows, each once, with the columns a run uses and the parsed day ``_day``.
+
+    The feed is read here, in one pass, and never again: the rows are written to the scratch folder.
+    """
+    rows = X.semi_join_scrapes(src.facts(report), attached, report)
+    return written_once(
+        rows.select(report.row_id, *X.RUN_KEY, "daily", *[m for m, _ in report.measures], parse_day("daily").alias("_day")),
+        "window-rows")
+
+
+def totals_of_window(rows: DataFrame, attached: DataFrame, report: ReportDefinition, by: tuple[str, ...] = ()) -> DataFrame:
+    """Daily totals per ``by``, client and provider from ``window_rows``."""
+    per_run = run_day_totals(rows, report, by=("client",))
+    return daily_totals_from_runs(per_run.join(X.runs_of(attached, report, by), X.RUN_KEY), report, by)
+
+
+def raw_export(rows: DataFrame, attached: DataFrame, report: ReportDefinition, by: tuple[str, ...] = ()) -> DataFrame:
+    """Day label and measures of ``window_rows``, one row per provider that the run serves."""
+    _, runs = reduce_to(rows, X.runs_of(attached, report, by), "scrape_id")
+    return rows.join(runs, X.RUN_KEY).select(
+        *by, "daily", *[F.col(s).cast("double").alias(d) for s, d in report.measures])
+
+
 def load_star_schema(spark: SparkSession, wh: Warehouse, flagged: DataFrame, registries: dict[str, DataFrame],
                      run_ts: datetime, load_facts: bool = True, check_registries: bool = True) -> DataFrame:
     """Load one run's flagged days (with all four measures) into the star schema.
@@ -159,18 +189,20 @@ def run_report(spark: SparkSession, source_dir: str, warehouse_root: str, output
                load_facts: bool = True) -> RunResult:
     """One whole quality run of ``report`` at ``run_ts`` (now when not given).
 
-    Writes, under a new folder ``output_dir/<execution>-<report>-<tag>``: the
-    quarantined rows with an invalid day label (Parquet), the raw extract (CSV: daily
-    and the measures) and the sorted results report (CSV). Loads the warehouse at
-    ``warehouse_root``, then reconciles the load and raises ``LoadCheckFailed`` before
-    any report is written if a check fails. Returns the results report of this
+    Each report type has fixed places under ``output_dir``, where a run replaces what the
+    run before published (see ``csv_io.publish``): ``<report>/raw_extract.csv`` (daily and
+    the measures) and ``<report>/results.csv`` (the sorted results report). Rows with an
+    invalid day label go to a new folder in ``<report>/quarantine`` (Parquet). Loads the
+    warehouse at ``warehouse_root``, then reconciles the load and raises
+    ``LoadCheckFailed`` before any report is written if a check fails. Returns the results report of this
     execution and report type. ``load_facts=False`` stops after the dimensions, as a
     run interrupted there would, leaving the checks and the report to the run that
     resumes it.
 
-    The window's selected runs are checkpointed first (one row per run). The
-    quarantine, the raw export and the flagged days then read the feed in independent
-    jobs, submitted together with the registry check and the table creation.
+    The window's selected runs are checkpointed first (one row per run), then their rows
+    are written (see ``window_rows``). The quarantine, the raw export and the flagged days
+    are independent jobs on these, submitted together with the registry check and the
+    table creation.
     """
     run_ts = run_clock(run_ts)
     exec_id = execution_id(run_ts)
@@ -179,34 +211,32 @@ def run_report(spark: SparkSession, source_dir: str, warehouse_root: str, output
     wh = Warehouse(spark, warehouse_root)
 
     attached = selected_runs(src, run_ts, lookback_days).checkpoint()
-    facts_in = src.facts(report)
-    rows = X.rows_with_provider(facts_in, attached, report)
-    out = f"{output_dir.rstrip('/')}/{exec_id}-{report.report_type.lower()}-{uuid.uuid4().hex[:8]}"
-    quarantine = f"{out}/quarantine"
-    raw_csv = f"{out}/raw_extract.csv"
-    results_csv = f"{out}/results.csv"
+    rows = window_rows(src, report, attached)
+    places = f"{output_dir.rstrip('/')}/{report.report_type.lower()}"
+    quarantine = f"{places}/quarantine/{exec_id}-{uuid.uuid4().hex[:8]}"
     flagged_plan = as_load_rows(
-        O.days_to_rescrape(daily_totals(rows, report), report).drop("report_type"), report)
+        O.days_to_rescrape(totals_of_window(rows, attached, report), report).drop("report_type"), report)
     found: dict[str, object] = {}
 
     def flag() -> None:
         found["flagged"] = flagged_plan.checkpoint()
 
+    def export() -> None:
+        found["raw_csv"] = csv_io.publish(spark, f"{places}/raw_extract.csv", lambda path: csv_io.export_raw_csv(
+            raw_export(rows, attached, report), path, report.raw_export_schema))
+
     def identify() -> None:
         found["report_id"] = report_id_of(registries, report)
 
     run_concurrently([
-        lambda: validate_day_labels(X.semi_join_scrapes(facts_in, attached, report), report)
-        .write.mode("errorifexists").parquet(quarantine),
-        lambda: csv_io.export_raw_csv(
-            rows.select("daily", *[F.col(s).cast("double").alias(d) for s, d in report.measures]),
-            raw_csv, report.raw_export_schema),
+        lambda: validate_day_labels(rows.where("_day is null"), report).write.parquet(quarantine),
+        export,
         flag,
         identify,
         lambda: ST.require_valid_registries(registries),
         wh.create,
     ])
-    flagged, report_id = found["flagged"], found["report_id"]
+    flagged, report_id, raw_csv = found["flagged"], found["report_id"], found["raw_csv"]
 
     keyed = load_star_schema(spark, wh, flagged, registries, run_ts, load_facts=load_facts,
                              check_registries=False)
@@ -214,7 +244,7 @@ def run_report(spark: SparkSession, source_dir: str, warehouse_root: str, output
         return RunResult(None, [], flagged, exec_id, report_id, raw_csv, None, quarantine)
     checks = R.require_passed(R.reconcile_load(keyed, wh, exec_id, report_id, tolerance))
     result = run_results(wh, exec_id, report_id)
-    csv_io.export_results_csv(result, results_csv)
+    results_csv = csv_io.publish(spark, f"{places}/results.csv", lambda path: csv_io.export_results_csv(result, path))
     return RunResult(result, checks, flagged, exec_id, report_id, raw_csv, results_csv, quarantine)
 
 
@@ -224,8 +254,9 @@ def backfill(spark: SparkSession, source_dir: str, warehouse_root: str, report:
     """Replay the run of ``report`` for several run times into one warehouse.
 
     Each run keeps its own window and execution id, but the flags of all of them come
-    from one pass over the feed: every selected run is tagged with the execution ids
-    whose window selects it, and the execution id joins the grouping and series keys.
+    from one pass over the feed: its rows are summed per run and day, each run is tagged
+    with the execution ids whose window selects it, and the execution id joins the
+    grouping and series keys of these sums.
     The executions are then loaded oldest first, each with its dimensions, facts and
     load checks, exactly as separate runs would load them. With ``output_dir``, each
     run's raw extract, quarantined rows and results report are written there too, in
@@ -245,17 +276,16 @@ def backfill(spark: SparkSession, source_dir: str, warehouse_root: str, report:
         attached = attached.unionByName(part)
     attached = attached.checkpoint()
     by = ("execution_id",)
-    rows = X.rows_with_provider(src.facts(report), attached, report, by)
+    rows = window_rows(src, report, attached)
     if output_dir:
         runs = X.runs_of(attached, report, by).drop("provider").distinct()
         run_concurrently([
-            lambda: csv_io.write_csv(
-                rows.select(*by, "daily", *[F.col(s).cast("double").alias(d) for s, d in report.measures]),
-                f"{output_dir}/raw_extract.csv", parts=by),
-            lambda: validate_day_labels(src.facts(report), report).join(runs, ["client", "scrape_id"])
+            lambda: csv_io.write_csv(raw_export(rows, attached, report, by), f"{output_dir}/raw_extract.csv", parts=by),
+            lambda: validate_day_labels(rows.where("_day is null"), report).join(runs, X.RUN_KEY)
             .write.partitionBy(*by).parquet(f"{output_dir}/quarantine"),
         ])
-    flagged_all = O.days_to_rescrape(daily_totals(rows, report, by), report, by=by).drop("report_type").checkpoint()
+    totals = totals_of_window(rows, attached, report, by)
+    flagged_all = O.days_to_rescrape(totals, report, by=by).drop("report_type").checkpoint()
     report_id = report_id_of(registries, report)
     wh = Warehouse(spark, warehouse_root)
     for ts in times:
@@ -270,7 +300,7 @@ def backfill(spark: SparkSession, source_dir: str, warehouse_root: str, report:
 
 def run_results(wh: Warehouse, exec_id: int, report_id: int) -> DataFrame:
     """Results report restricted to one execution and report type."""
-    return R.star_report(R.facts_of(wh.table("indicators"), exec_id, report_id), wh)
+    return R.star_report(wh.facts(exec_id, report_id), wh)
 
 
 def report_id_of(registries: dict[str, DataFrame], report: ReportDefinition) -> int:

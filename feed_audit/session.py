@@ -7,7 +7,7 @@ import uuid
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Zone whose wall clock names the business day of a run.
 DEFAULT_ZONE = "America/Mexico_City"
@@ -40,6 +40,13 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/feed_audit/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet under the scratch root and read back, so that its sources are read once."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_clock(run_ts: datetime | str | None = None, zone: str = DEFAULT_ZONE) -> datetime:
     """The single instant a run is evaluated at, to the minute, without zone.
 

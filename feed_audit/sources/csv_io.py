@@ -5,18 +5,24 @@ an empty text is written quoted (``""``) and read back as empty text while a nul
 written as nothing and read back as null, and quoted values may span lines (day labels
 can carry CR or LF). Files are read with a declared schema, never inferred.
 
-An export is written to a folder that must not exist yet; each run writes its own
-folder, so an earlier export is superseded, never deleted.
+Exports that readers look for at one fixed place are published there: each is written to a
+folder of its own inside the place, and one record then makes it the current one. Readers
+find the newest export and never a mix of two. Earlier ones are superseded, not deleted.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from feed_audit.sources import schemas as S
 from feed_audit.sources.readers import SchemaMismatch
+from feed_audit.sources.records import RecordLog
 
 _OPTIONS = {
     "header": "true",
@@ -35,6 +41,23 @@ _WRITE_OPTIONS = {**_OPTIONS, "emptyValue": '""'}
 _READ_OPTIONS = {**_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true"}
 
 
+def publish(spark: SparkSession, place: str, write: Callable[[str], None]) -> str:
+    """Replace the export at ``place`` by what ``write`` puts into the new folder it is given; return that folder.
+
+    Until ``write`` has ended, and if it fails, readers find the export before.
+    """
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    write(f"{place}/{name}")
+    RecordLog(spark, f"{place}/_published").add(lambda seen: {"export": name})
+    return f"{place}/{name}"
+
+
+def current(spark: SparkSession, place: str) -> str:
+    """The folder of the newest export published at ``place``; ``place`` itself where none was published."""
+    records = RecordLog(spark, f"{place}/_published").read()
+    return f"{place}/{records[-1]['export']}" if records else place
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, order: tuple[str, ...] = (),
               parts: tuple[str, ...] = ()) -> None:
     """Write ``df`` as a CSV folder with a header line.
@@ -47,10 +70,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, order: tuple[
 
 
 def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read a CSV folder written by ``write_csv`` with ``declared``.
+    """Read the CSV export at ``path``, or the newest one published there, with ``declared``.
 
     The header must name exactly the declared columns, in order.
     """
+    path = current(spark, path)
     header = spark.read.options(**_READ_OPTIONS).csv(path).columns
     if header != declared.names:
         raise SchemaMismatch(f"{path}: header {header} differs from declared {declared.names}")

@@ -19,6 +19,9 @@ def test_day_labels_are_stripped_parsed_and_classified(spark):
         ("12/15/2026", None, "format"),
         ("2026/1/05", None, "format"),
         ("2026/11/31", None, "impossible"),
+        ("2026/12/1d4", None, "format"),
+        ("2026/12/14d", None, "format"),
+        ("dddd/dd/dd", None, "format"),
         ("2026/13/01", None, "impossible"),
         ("2024/02/29", "2024/02/29", None),
         ("2026/02/29", None, "impossible"),

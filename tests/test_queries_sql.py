@@ -53,8 +53,8 @@ def test_warehouse_readers_match_sql(spark, sf001, both_runs):
     wh, _, _ = both_runs
     _check(R.results_report(wh), Q.RESULTS_REPORT, sf001)
     _check(R.join_star(wh), Q.JOIN_STAR, sf001)
-    _check(R.filter_latest_execution(wh.table("indicators")), Q.FILTER_LATEST_EXECUTION, sf001)
-    _check(R.latest_execution_id(wh.table("indicators")), Q.LATEST_EXECUTION_ID, sf001)
+    _check(R.filter_latest_execution(wh), Q.FILTER_LATEST_EXECUTION, sf001)
+    _check(R.latest_execution_id(wh), Q.LATEST_EXECUTION_ID, sf001)
     _check(R.loaded_daily_totals(wh), Q.LOADED_DAILY_TOTALS, sf001)
     _check(wh.query(C.FLAGGED_DAYS_PER_CLIENT_SQL, ["client", "report_type", "flagged_days", "rows"]),
            Q.QUERY_WAREHOUSE, sf001)

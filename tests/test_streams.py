@@ -71,7 +71,10 @@ def test_inventory_stream_before_any_file_is_empty(spark, sf0001, scratch):
 @pytest.mark.parametrize("report", [SELLOUT, INVENTORY])
 def test_tables_as_files_and_as_folders_give_the_batch_totals(spark, sf0001, scratch, report):
     want = [tuple(r) for r in P.report_totals(P.Sources(spark, sf0001), report, RUN).collect()]
-    shutil.copytree(sf0001, f"{scratch}/tables", ignore=shutil.ignore_patterns(f"{report.source_table}*", "documents*", "lineitem*"))
+    os.makedirs(f"{scratch}/tables")
+    for table in ("sellout_rows", "inventory_rows", "scrape_log", "report_config", "client_ids", "provider_ids", "report_ids"):
+        if table != report.source_table:
+            shutil.copy(f"{sf0001}/{table}.parquet", f"{scratch}/tables")
     spark.read.parquet(f"{sf0001}/{report.source_table}.parquet").repartition(2).write.parquet(f"{scratch}/tables/{report.source_table}.parquet")
     for source in (sf0001, f"{scratch}/tables"):
         got = [tuple(r) for r in TS.run_to_completion(spark, source, report, RUN).collect()]
