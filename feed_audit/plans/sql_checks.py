@@ -273,6 +273,12 @@ SELECT '{table}' AS source, client, scrape_id, strftime(day, '%Y/%m/%d') AS dail
 FROM (SELECT *, {_day('daily')} AS day FROM {table}) WHERE day IS NOT NULL GROUP BY client, scrape_id, day"""
 
 
+# Both report types' newest results, each numbered in its own file.
+PUBLISHED_RESULTS = f"""
+SELECT 'SELLOUT' AS report_type, CAST(row_number() OVER (ORDER BY client_id, provider_id, daily) AS INTEGER) AS line, * FROM ({SELLOUT_RUN})
+UNION ALL
+SELECT 'INVENTORY', CAST(row_number() OVER (ORDER BY client_id, provider_id, daily) AS INTEGER), * FROM ({INVENTORY_RUN})"""
+
 SOURCE_ROW_DEDUP_REPORT = (
     _repeated_rows("sellout_rows", "COALESCE(CAST(pos_qty AS VARCHAR), ''), COALESCE(CAST(pos_sales AS VARCHAR), '')")
     + " UNION ALL " + _repeated_rows("inventory_rows", "COALESCE(CAST(curr_on_hand_qty AS VARCHAR), '')"))

@@ -67,6 +67,13 @@ REPORT_CONFIG = schema(
     ("config_report_id", IntegerType()),
 )
 
+SITE_SIZES = schema(
+    ("client", StringType()),
+    ("report_type", StringType()),
+    ("provider", StringType()),
+    ("max_daily_rows", LongType()),
+)
+
 CLIENT_IDS = schema(("client", StringType()), ("client_id", IntegerType()))
 PROVIDER_IDS = schema(("provider", StringType()), ("provider_id", IntegerType()))
 REPORT_IDS = schema(("report_type", StringType()), ("report_id", IntegerType()))
@@ -76,6 +83,7 @@ SOURCE_SCHEMAS = {
     "inventory_rows": INVENTORY_ROWS,
     "scrape_log": SCRAPE_LOG,
     "report_config": REPORT_CONFIG,
+    "site_sizes": SITE_SIZES,
     "client_ids": CLIENT_IDS,
     "provider_ids": PROVIDER_IDS,
     "report_ids": REPORT_IDS,

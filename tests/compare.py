@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-SOURCE_TABLES = ("sellout_rows", "inventory_rows", "scrape_log", "report_config",
+SOURCE_TABLES = ("sellout_rows", "inventory_rows", "scrape_log", "report_config", "site_sizes",
                  "client_ids", "provider_ids", "report_ids")
 
 

@@ -74,6 +74,10 @@ def test_streams_end_equal_to_batch(spark, sf001, name):
     _check(getattr(C, name)(spark, sf001), Q.BY_QUERY[name], sf001)
 
 
+def test_fixed_places_show_the_newest_results_only(spark, sf001):
+    _check(C.published_results(spark, sf001), Q.PUBLISHED_RESULTS, sf001)
+
+
 ODD_JOBS = ["filter_scrapes_in_window", "extract_sellout", "daily_totals_sellout", "daily_totals_inventory",
             "iqr_fences", "suspicious_days", "validate_day_labels", "scrape_row_counts", "assign_keys",
             "source_row_dedup_report"]
