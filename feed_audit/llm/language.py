@@ -119,9 +119,10 @@ def _gradients(w: dict[str, np.ndarray], data: np.ndarray, sizes: np.ndarray, tr
     return out
 
 
-def _matrix(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.array([min(len(x), STRETCH) for x in words])
-    return np.array([list(x[:STRETCH].ljust(STRETCH, b"\0")) for x in words], np.uint8).reshape(-1, STRETCH), sizes
+def _stretches(word: str) -> list[bytes]:
+    """A word's bytes as prediction reads them: in stretches of ``STRETCH``."""
+    data = word.encode()
+    return [data[a : a + STRETCH] for a in range(0, len(data), STRETCH)]
 
 
 def train(samples: list[tuple[str, str, int]], hidden: int = HIDDEN, steps: int = STEPS, seed: int = 7) -> Network:
@@ -130,16 +131,18 @@ def train(samples: list[tuple[str, str, int]], hidden: int = HIDDEN, steps: int
     if not languages:
         return Network([], {})
     random = np.random.default_rng(seed)
-    data, sizes = _matrix([s[1].encode() for s in samples])
-    truth = np.array([languages.index(s[0]) for s in samples])
-    weight = np.sqrt([s[2] for s in samples])
+    parts = [(part, languages.index(lang), n) for lang, word, n in samples for part in _stretches(word)]
+    sizes = np.array([len(p[0]) for p in parts])
+    data = np.frombuffer(b"".join(p[0].ljust(STRETCH, b"\0") for p in parts), np.uint8).reshape(-1, STRETCH)
+    truth = np.array([p[1] for p in parts])
+    weight = np.sqrt([p[2] for p in parts])
     weight /= np.bincount(truth, weight)[truth] * len(languages)
     k = len(languages)
     shapes = {"xf": (256, 3 * hidden), "xb": (256, 3 * hidden), "uf": (hidden, 3 * hidden), "ub": (hidden, 3 * hidden), "vf": (hidden, k), "vb": (hidden, k), "c": (k,)}
     w = {n: (random.normal(0, 0.3, s) if n != "c" else np.zeros(s)).astype(np.float32) for n, s in shapes.items()}
     mean, square = ({n: np.zeros_like(x) for n, x in w.items()} for _ in range(2))
     for step in range(1, steps + 1):
-        pick = random.choice(len(samples), BATCH, p=weight)
+        pick = random.choice(len(parts), BATCH, p=weight)
         pick = pick[np.argsort(-sizes[pick], kind="stable")]
         got = _gradients(w, data[pick][:, : sizes[pick[0]]], sizes[pick], truth[pick])
         rate = 0.02 * (1 - step / (steps + 1))
@@ -150,22 +153,40 @@ def train(samples: list[tuple[str, str, int]], hidden: int = HIDDEN, steps: int
     return Network(languages, w)
 
 
+def sample_texts(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = SAMPLE_DOCS, turn: int = 0) -> DataFrame:
+    """(lang, text) of at most ``per_language`` distinct labelled texts of each language, picked by hash.
+
+    Another ``turn`` picks others.
+    """
+    docs = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text, F.lit(turn)).alias("pick")).where("lang is not null and text is not null")
+    by_hash = Window.partitionBy("lang").orderBy("pick")
+    picked = docs.select("lang", "pick").distinct().withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language)
+    # At most per_language short rows for each language.
+    return docs.join(F.broadcast(picked.drop("n")), ["lang", "pick"]).dropDuplicates(["lang", "pick"]).select("lang", "text")
+
+
 def training_words(docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = SAMPLE_DOCS, words: int = SAMPLE_WORDS) -> list[tuple[str, str, int]]:
     """(language, word, count) from a bounded sample of labelled documents, chosen by hash.
 
     At most ``words`` words of ``docs_per_language`` documents of each language reach the driver.
     """
-    docs = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    by_hash = Window.partitionBy("lang").orderBy("pick")
-    picked = docs.select("lang", F.xxhash64("text").alias("pick")).withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= docs_per_language)
-    # At most docs_per_language short rows for each language.
-    sample = docs.withColumn("pick", F.xxhash64("text")).join(F.broadcast(picked.select("lang", "pick").distinct()), ["lang", "pick"])
+    sample = sample_texts(docs, text, lang, docs_per_language)
     counts = sample.select("lang", F.explode(F.split("text", r"[ \t\n\x0B\f\r]+")).alias("word")).where(r"word rlike '\\p{L}'").groupBy("lang", "word").count()
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     kept = counts.withColumn("n", F.row_number().over(by_count)).where(F.col("n") <= words).select("lang", "word", "count")
     return sorted(tuple(r) for r in kept.collect())
 
 
+def least_sure(docs: DataFrame, network: Network, text: str = "text", lang: str = "lang") -> float:
+    """The lowest score with which a labelled document of a bounded sample still got its own language; 0 without any.
+
+    A text below it is less like any learnt language than all of these.
+    """
+    sample = sample_texts(docs, text, lang, turn=1)
+    found = sample.select("lang", identify(sample, network).alias("found"))
+    return found.where("found.lang = lang").agg(F.min("found.score")).first()[0] or 0.0
+
+
 def _letters() -> np.ndarray:
     table = np.zeros(256, bool)
     table[65:91] = table[97:123] = table[128:] = True
