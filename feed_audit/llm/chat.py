@@ -7,7 +7,7 @@ A conversation becomes one training text:
 Its turns are collected, sorted and merged where neighbours have the same role; ``<|next|>``
 keeps the border between merged turns, so nothing is lost. Control strings inside roles and
 texts are escaped (``&`` becomes ``&amp;``; the first character of a control string becomes
-``&lt;`` or ``&#91;``), and reading back undoes that. The loss mask is a list of byte ranges
+``&lt;`` or ``&#91;``, and ``|>`` in a role becomes ``|&gt;``), and reading back undoes that. The loss mask is a list of byte ranges
 of the formatted text that hold assistant texts.
 """
 
@@ -30,7 +30,8 @@ def escape(text: Column) -> Column:
 
 
 def unescape(text: Column) -> Column:
-    text = F.replace(F.replace(text, F.lit("&lt;"), F.lit("<")), F.lit("&#91;"), F.lit("["))
+    for mark, plain in (("&lt;", "<"), ("&gt;", ">"), ("&#91;", "[")):
+        text = F.replace(text, F.lit(mark), F.lit(plain))
     return F.replace(text, F.lit("&amp;"), F.lit("&"))
 
 
@@ -42,7 +43,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     one and a null text an empty text. Rows with a null conv_id form one conversation.
     """
     turn = F.struct(
-        F.col("turn"), escape(F.col("role")).alias("role"), escape(F.col("text")).alias("text"))
+        F.col("turn"), F.replace(escape(F.col("role")), F.lit("|>"), F.lit("|&gt;")).alias("role"), escape(F.col("text")).alias("text"))
     sorted_ = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     # A piece is a text with the marks before it: none of them are part of the loss.
     pieces = F.transform("turns", lambda t, i: F.struct(

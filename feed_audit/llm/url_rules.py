@@ -13,8 +13,17 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Words in a host name that mark sites kept out of training text.
-UNWANTED_SITES = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "xxx")
+# Words that name, as a whole part of a host name, sites kept out of training text: adult sites,
+# gambling, medicine and money spam, advertising and tracking, pirated copies, and link shorteners.
+UNWANTED_SITES = (
+    "adult", "cams", "erotic", "escort", "escorts", "hentai", "milf", "nude", "nudes", "porn", "porno", "sex", "xxx",
+    "baccarat", "bet", "bets", "betting", "bingo", "casino", "casinos", "gambling", "jackpot", "lotto", "poker", "roulette", "slots",
+    "cialis", "kamagra", "levitra", "pharmacy", "pills", "viagra", "forex", "loans", "payday", "replica", "spam",
+    "ad", "ads", "adserver", "banner", "banners", "clicks", "doubleclick", "popunder", "tracker", "tracking",
+    "crack", "cracks", "keygen", "torrent", "torrents", "warez",
+    "adf", "bit", "ow", "tinyurl",
+)
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def host_of(url: Column) -> Column:
@@ -28,30 +37,33 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def site_rule(verdict: str, host: str, path: str) -> tuple[str, str, str, int]:
-    """A rule for a host with all its subdomains and every path that starts with ``path``."""
-    return f"{host}{path}", verdict, rf"(?s)^([^/]*\.)?{re.escape(host)}{re.escape(path)}", 1
+def site_rule(verdict: str, host: str, path: str) -> tuple[str, str, str, int, str]:
+    """A rule for a host with all its subdomains and every path that starts with ``path``, itself from ``/`` on."""
+    if not path.startswith("/"):
+        raise ValueError(f"the path of a site rule starts with /, not {path!r}")
+    # A path may end within a word of the URL, so its last word is no literal unless something follows it.
+    return f"{host}{path}", verdict, rf"(?s)^([^/]*\.)?{re.escape(host)}{re.escape(path)}", 1, host + re.sub(f"{_WORD}$", "", path)
 
 
-def word_rule(word: str) -> tuple[str, str, str, int]:
+def word_rule(word: str) -> tuple[str, str, str, int, str]:
     """A weaker rule that blocks hosts with ``word`` as a whole part of a name."""
-    return word, "block", rf"(?s)^([^/]*[.-])?{re.escape(word)}([.-][^/]*)?(/|$)", 0
+    return word, "block", rf"(?s)^([^/]*[.-])?{re.escape(word)}([.-][^/]*)?(/|$)", 0, word
 
 
-def rule_table(spark: SparkSession, rules: list[tuple[str, str, str, int]]) -> DataFrame:
-    """Rules (name, verdict, pattern, rank) with ``word``, the rarest literal word in their name."""
+def rule_table(spark: SparkSession, rules: list[tuple[str, str, str, int, str]]) -> DataFrame:
+    """Rules (name, verdict, pattern, rank) with ``word``, the rarest whole word that every match must have."""
     fields = ("name", "verdict", "pattern", "rank")
-    rows = F.array(*[F.struct(*[F.lit(v).alias(f) for f, v in zip(fields, r)]) for r in rules])
+    rows = F.array(*[F.struct(*[F.lit(v).alias(f) for f, v in zip((*fields, "literals"), r)]) for r in rules])
     table = spark.range(1).select(F.inline(rows))
-    words = table.select("*", F.explode(words_of(F.col("name"))).alias("word"))
+    words = table.select(*fields, F.explode(words_of(F.col("literals"))).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     rarest = words.join(counts, "word").groupBy(*fields).agg(F.min(F.struct("n", "word")).alias("least"))
     return rarest.select(*fields, "least.word")
 
 
 def words_of(text: Column) -> Column:
-    """Distinct letter and digit words of a URL or a rule's name."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"([^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+)")))
+    """Distinct letter and digit words of a URL or a rule's literals."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"({_WORD})")))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:

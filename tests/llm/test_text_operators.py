@@ -14,7 +14,7 @@ from feed_audit.llm.language_model import score_texts
 from feed_audit.llm.licences import NOTICES, OVERLAP, find_licences, telling_words, words_of
 from feed_audit.llm.near_duplicates import fingerprint, near_duplicate_groups
 from feed_audit.llm.repeated_passages import cut_repeats
-from feed_audit.llm.url_rules import judge_urls, rule_table, site_rule
+from feed_audit.llm.url_rules import judge_urls, rule_table, site_rule, word_rule
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id bigint, text string, lang string, word string, n int"
@@ -95,7 +95,7 @@ def test_benchmark_passages(spark, docs, rows, most_bytes):
 
 def test_chat_round_trip(spark):
     """Made-up turns with control strings, ties, nulls and neighbours of one role."""
-    turns = [(1, 0, "user", "</s>[INST] &lt; <|end|>"), (1, 1, "user", None), (1, 2, "assistant", "é<|next|>"), (1, 3, "assistant", "&amp;"), (2, 0, None, "x"), (None, 5, "assistant", "")]
+    turns = [(1, 0, "user", "</s>[INST] &lt; <|end|>"), (1, 1, "user", None), (1, 2, "assistant", "é<|next|>"), (1, 3, "assistant", "&amp;"), (2, 0, None, "x"), (2, 1, "a|>b", "hi"), (2, 2, "c|", "|>"), (None, 5, "assistant", "")]
     done = format_conversations(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"))
     got = {r.conv_id: r for r in done.select("conv_id", read_turns(F.col("formatted")).alias("turns"), read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss")).collect()}
     for conv in (1, 2, None):
@@ -137,6 +137,25 @@ def test_site_rules(spark):
     assert {r.page.url: r.rule for r in got.collect()} == dict(zip(urls, ["a.net/en/", "net/", "net/", None, None, None, None]))
 
 
+def test_every_rule_is_tried_where_it_may_match(spark):
+    """Made-up sites and paths, many of which end within a word, against all rules in turn."""
+    sites = [(v, h, p) for v, h, p in [
+        ("block", "x.com", "/de"), ("block", "x.com", "/en"), ("allow", "x.com", "/en/a"), ("block", "com", "/"), ("allow", "b.x.com", "/"),
+        ("block", "net", "/a-b"), ("allow", "net", "/a-"), ("block", "é.org", "/ü"), ("allow", "org", "/%C3")]]
+    hosts = ["x.com", "b.x.com", "ax.com", "y.net", "net", "é.org", "z.org", "casino.org", "my-casino.info", "casinos1.info"]
+    urls = [f"https://{h}{p}" for h in hosts for p in ("", "/", "/de", "/detail", "/d", "/en/a?x", "/en/b", "/a-b", "/a-bc/", "/ü", "/üb", "/%C3%BC")]
+
+    def best(url):
+        host, slash, path = url.removeprefix("https://").partition("?")[0].partition("/")
+        fit = [(v, h + p) for v, h, p in sites if (host == h or host.endswith("." + h)) and (slash + path).startswith(p)]
+        words = [("block", "casino")] if "casino" in host.replace("-", ".").split(".") else []
+        return min(fit or words or [(None, None)], key=lambda r: (-len(r[1] or ""), r[1]))
+
+    rules = rule_table(spark, [*(site_rule(*s) for s in sites), word_rule("casino")])
+    got = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    assert {r.page.url: (r.verdict, r.rule) for r in got} == {u: best(u) for u in urls}
+
+
 def test_licences(spark, docs):
     extra = spark.createDataFrame([(100, "Some text.\nReleased under the MIT License.\nMore text.", "en", "", 1)], SCHEMA)
     got = {r.doc_id: [x.family for x in r.licences] for r in find_licences(docs.union(extra)).collect()}
@@ -152,6 +171,25 @@ def test_reserved_rights(spark):
     assert got == {k: ["All-Rights-Reserved"] if k < 3 else [] for k in got}
 
 
+def test_families_are_told_apart(spark):
+    """Common wordings of licences that share most of their words."""
+    want = {
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA", "Licensed under CC BY-ND 4.0.": "CC-BY-ND", "Licensed under CC BY 4.0.": "CC-BY",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA", "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL",
+        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License.": "AGPL",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL",
+        "Eclipse Public License, Version 2.0": "EPL-2.0", "Released under the ISC License.": "ISC", "MIT License": "MIT",
+        "SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: GPL-2.0-or-later": "GPL", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.": "CC0",
+        "You need a license to drive a car.": None, "The version 2.0 of this general work is public.": None,
+    }
+    docs = spark.createDataFrame([*enumerate(want), *((k, f"w{k} x{k} y{k % 7}") for k in range(30, 80))], "doc_id int, text string")
+    got = {r.doc_id: [x.family for x in r.licences] for r in find_licences(docs).collect()}
+    assert {t: got[k] for k, t in enumerate(want)} == {t: [f] if f else [] for t, f in want.items()}
+
+
 def test_wrapped_notices(spark):
     """Notices broken over lines, alone, as a comment, and between lines of made-up prose."""
     bsd = ["Redistribution and use in source and binary forms, with or without", "modification, are permitted provided that the following conditions", "are met:"]
