@@ -12,12 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feed_audit.functions.expressions import day_label, trailing_window
+from feed_audit.functions.expressions import day_label, parse_day, trailing_window
 from feed_audit.operators import extract as X
 from feed_audit.operators import outliers as O
 from feed_audit.operators import regeneration as G
 from feed_audit.operators import rescrape as C
 from feed_audit.operators import totals as T
+from feed_audit.operators.sizing import reduce_to
 from feed_audit.plans import pipeline as P
 from feed_audit.plans.catalog import AUDIT_RUN_TS, REPORTS
 from feed_audit.reports import SELLOUT, ReportDefinition
@@ -97,7 +98,7 @@ def suspicious_products(spark: SparkSession, source_dir: str, run_ts: datetime =
     """Products whose own daily units look doubled or collapsed, even where the day's total looks normal."""
     src = P.Sources(spark, source_dir)
     runs = X.runs_of(P.selected_runs(src, run_clock(run_ts)), SELLOUT)
-    rows, runs = C.reduce_to(src.facts(SELLOUT).select(*X.RUN_KEY, "daily", "sku", "pos_qty"), runs, "scrape_id")
+    rows, runs = reduce_to(src.facts(SELLOUT).select(*X.RUN_KEY, "daily", "sku", "pos_qty"), runs, "scrape_id")
     return C.suspicious_products(rows.join(runs, X.RUN_KEY))
 
 
@@ -118,7 +119,7 @@ def bi_release(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RU
         sums = per_run.join(standing, [*X.RUN_KEY, "_day"], "left_semi").join(runs, X.RUN_KEY)
         held = P.as_load_rows(O.days_to_rescrape(T.daily_totals_from_runs(sums, r), r), r).checkpoint()
         open_days = standing.join(runs, X.RUN_KEY).withColumn("daily", day_label("_day")).join(held, ["client", "provider", "daily"], "left_anti")
-        rows, open_days = C.reduce_to(src.facts(r).withColumn("_day", C.parse_day("daily")).drop("daily"), open_days, "scrape_id")
+        rows, open_days = reduce_to(src.facts(r).withColumn("_day", parse_day("daily")).drop("daily"), open_days, "scrape_id")
         own = [m for m, _ in r.measures]
         released.append(rows.join(open_days, [*X.RUN_KEY, "_day"]).select(
             F.lit(r.report_type).alias("report_type"), F.col(r.row_id).alias("row_id"), "client", "provider", "daily", "scrape_id", "store_code", "sku",
