@@ -460,6 +460,19 @@ def flag_history(spark: SparkSession, source_dir: str, first_day: datetime = dat
     return R.flag_history(P.backfill(spark, source_dir, fresh_dir(spark, "warehouse"), SELLOUT, times))
 
 
+def client_warehouses(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:
+    """Rows of each table and sums of the facts in every client's own warehouse after both runs."""
+    tables = None
+    for client, wh in P.run_per_client(spark, source_dir, fresh_dir(spark, "client-warehouses"), run_ts).items():
+        for name in S.WAREHOUSE_TABLES:
+            measures = [F.col(m) if name == "indicators" else F.lit(0.0).alias(m) for m in S.MEASURES]
+            rows = wh.table(name).select(F.lit(client).alias("client"), F.lit(name).alias("table"), *measures)
+            tables = rows if tables is None else tables.unionByName(rows)
+    names = ["indicators", "daily", "clients", "reports", "providers", "executions"]
+    return tables.groupBy("client").agg(
+        *[F.count_if(F.col("table") == name).alias(f"n_{name}") for name in names], *[F.sum(m).alias(m) for m in S.MEASURES])
+
+
 # ---- streams -----------------------------------------------------------------------------
 
 def sellout_totals_stream(spark: SparkSession, source_dir: str, run_ts: datetime = AUDIT_RUN_TS) -> DataFrame:

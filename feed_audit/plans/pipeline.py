@@ -22,6 +22,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -298,6 +299,41 @@ def backfill(spark: SparkSession, source_dir: str, warehouse_root: str, report:
     return wh
 
 
+def run_per_client(spark: SparkSession, source_dir: str, root: str, run_ts: datetime | str | None = None,
+                   reports: tuple[ReportDefinition, ...] = (SELLOUT, INVENTORY), lookback_days: int = LOOKBACK_DAYS,
+                   tolerance: float = 0.2) -> dict[str, Warehouse]:
+    """Load each registered client's flagged days into a warehouse of its own under ``root``.
+
+    A client's folder ``client_id=<id>`` holds its ``warehouse`` and, per report type, the place
+    ``<report>/results.csv`` of its results report. Each load is reconciled by itself. Series
+    never span clients, so one pass over each feed flags the days of all of them. A flagged
+    client that the registry lacks fails the job before anything is loaded. Clients are loaded
+    side by side, the report types of one client in order.
+    """
+    run_ts = run_clock(run_ts)
+    src = Sources(spark, source_dir)
+    registries = src.registries()
+    ST.require_valid_registries(registries)
+    flagged = {r: as_load_rows(days_to_rescrape(src, r, run_ts, lookback_days), r).checkpoint() for r in reports}
+    for days in flagged.values():
+        ST.lookup_names(days, registries["client_ids"], "client", "client_id").collect()
+    report_ids = {r: report_id_of(registries, r) for r in reports}
+    clients = {c.client: f"{root.rstrip('/')}/client_id={c.client_id}" for c in registries["client_ids"].collect()}
+    warehouses = {client: Warehouse(spark, f"{folder}/warehouse") for client, folder in clients.items()}
+
+    def load(client: str) -> None:
+        wh = warehouses[client]
+        for report, days in flagged.items():
+            keyed = load_star_schema(spark, wh, days.where(F.col("client") == client), registries, run_ts, check_registries=False)
+            R.require_passed(R.reconcile_load(keyed, wh, execution_id(run_ts), report_ids[report], tolerance))
+            result = run_results(wh, execution_id(run_ts), report_ids[report])
+            csv_io.publish(spark, f"{clients[client]}/{report.report_type.lower()}/results.csv",
+                           lambda path: csv_io.export_results_csv(result, path))
+
+    run_concurrently([partial(load, client) for client in clients])
+    return warehouses
+
+
 def run_results(wh: Warehouse, exec_id: int, report_id: int) -> DataFrame:
     """Results report restricted to one execution and report type."""
     return R.star_report(wh.facts(exec_id, report_id), wh)

@@ -248,6 +248,14 @@ DIM_PROVIDERS = _ALL + "\nSELECT DISTINCT provider_id, provider FROM keyed"
 
 FACT_INDICATORS = _ALL + f"\nSELECT {_FACTS} FROM keyed"
 LOAD_STAR_SCHEMA = FACT_INDICATORS
+CLIENT_WAREHOUSES = f"""
+WITH facts AS ({FACT_INDICATORS})
+SELECT c.client, COUNT(f.client_id) AS n_indicators, COUNT(DISTINCT daily_id) AS n_daily, COUNT(DISTINCT f.client_id) AS n_clients,
+       COUNT(DISTINCT report_id) AS n_reports, COUNT(DISTINCT provider_id) AS n_providers, 1 AS n_executions,
+       COALESCE(SUM(scrapper_pos_qty), 0) AS scrapper_pos_qty, COALESCE(SUM(scrapper_pos_sales), 0) AS scrapper_pos_sales,
+       COALESCE(SUM(scrapper_curr_on_hand_qty), 0) AS scrapper_curr_on_hand_qty, COALESCE(SUM(scrapper_rows), 0) AS scrapper_rows
+FROM client_ids c LEFT JOIN facts f ON f.client_id = c.client_id
+GROUP BY c.client"""
 
 _REPORT_OF = _ALL + """
 SELECT client_id, provider_id, daily, SUM(scrapper_pos_qty) AS scrapper_pos_qty,

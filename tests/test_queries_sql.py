@@ -78,6 +78,12 @@ def test_fixed_places_show_the_newest_results_only(spark, sf001):
     _check(C.published_results(spark, sf001), Q.PUBLISHED_RESULTS, sf001)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_each_client_has_a_warehouse_of_its_own(request, spark, folder):
+    source_dir = request.getfixturevalue(folder)
+    _check(C.client_warehouses(spark, source_dir), Q.CLIENT_WAREHOUSES, source_dir)
+
+
 ODD_JOBS = ["filter_scrapes_in_window", "extract_sellout", "daily_totals_sellout", "daily_totals_inventory",
             "iqr_fences", "suspicious_days", "validate_day_labels", "scrape_row_counts", "assign_keys",
             "source_row_dedup_report"]
