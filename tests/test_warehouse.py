@@ -1,3 +1,4 @@
+import os
 from datetime import datetime
 
 import pytest
@@ -202,3 +203,16 @@ def test_run_with_an_unregistered_flagged_client_fails_without_a_report(spark, s
     with pytest.raises(Exception, match="unknown client"):
         P.run_report(spark, src, f"{scratch}/wh", f"{scratch}/out", SELLOUT, RUN)
     assert glob.glob(f"{scratch}/out/*/results.csv") == []
+
+
+def test_a_flagged_client_without_an_id_stops_all_client_warehouses(spark, sf0001, scratch):
+    """The sample tables with a client registry that lacks one flagged client."""
+    for table in os.listdir(sf0001):
+        if table != "client_ids.parquet":
+            os.symlink(f"{sf0001}/{table}", f"{scratch}/{table}")
+    flagged = C.suspicious_days(spark, sf0001).select("client").first()[0]
+    registry = spark.read.parquet(f"{sf0001}/client_ids.parquet")
+    registry.where(F.col("client") != flagged).write.parquet(f"{scratch}/client_ids.parquet")
+    with pytest.raises(Exception, match="unknown client"):
+        P.run_per_client(spark, scratch, f"{scratch}/warehouses", C.AUDIT_RUN_TS)
+    assert not os.path.exists(f"{scratch}/warehouses")
