@@ -71,6 +71,20 @@ def test_forgetting_changes_no_token(vocabulary):
     packing.REMEMBERED = kept
 
 
+def test_frequent_words_are_remembered_within_bounds(vocabulary, monkeypatch):
+    import pyarrow as pa
+    from feed_audit.llm import packing
+
+    monkeypatch.setattr(packing, "REMEMBERED", 40)
+    tokenizer, learnt = WordTokenizer(vocabulary), []
+    learn = tokenizer.learn
+    monkeypatch.setattr(tokenizer, "learn", lambda new: (learnt.extend(new), learn(new)))
+    for i in range(50):
+        list(tokenizer.encode(pa.array([f"often often rare{i}a rare{i}b rare{i}c"])))
+        assert len(tokenizer.number) == len(tokenizer.sizes) <= 40 + 4
+    assert learnt.count("often") == 1 and len(learnt) == 151
+
+
 def test_filter_steps_in_every_order(docs, rows):
     failures = {}
     for k, t, *_ in rows:
