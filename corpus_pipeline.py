@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feed_audit.llm.bpe import BytePairCoder
 from feed_audit.llm.decontamination import find_passages
-from feed_audit.llm.language import UNKNOWN, identify, least_sure, train, training_words
+from feed_audit.llm.language import UNKNOWN, identify, learn, least_sure
 from feed_audit.llm.near_duplicates import fingerprint, near_duplicate_groups
 from feed_audit.llm.queries import read, vocabulary_path
 from feed_audit.llm.repeated_passages import cut_repeats
@@ -26,11 +26,11 @@ def language_id(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
     language than any labelled document, unless their label agrees with what was found. Where
     no document has a label nothing can be learnt, and all texts with a letter stay.
     """
-    network = train(training_words(docs))
+    network = learn(docs)
     if not network.languages:
         return docs.where(r"text rlike '\\p{L}'")
-    found = docs.withColumn("_found", identify(docs, network))
-    sure = (F.col("_found.score") >= least_sure(docs, network)) | (F.col("_found.lang") == F.coalesce("lang", F.lit("")))
+    found = stored(docs.withColumn("_found", identify(docs, network)), "found-languages")
+    sure = (F.col("_found.score") >= least_sure(found, "_found")) | (F.col("_found.lang") == F.coalesce("lang", F.lit("")))
     return found.where((F.col("_found.lang") != UNKNOWN) & sure).select(*[
         F.coalesce("lang", "_found.lang").alias(c) if c == "lang" else F.col(c) for c in docs.columns])
 

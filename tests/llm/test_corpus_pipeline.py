@@ -48,6 +48,19 @@ def test_languages_are_filled_in_and_texts_without_any_go(spark, source, rows):
     assert all(tuple(kept[r[0]]) == r for r in rows[:40])
 
 
+def test_every_labelled_document_teaches_its_language(spark):
+    """Made-up texts, far more of them than the most frequent words could stand for."""
+    from feed_audit.llm.language import identify, learn, least_sure, word_counts
+
+    texts = [(k, f"{'tha' if k % 2 else 'zuo'} {prose(k, 9)}", "ab"[k % 2]) for k in range(1500)]
+    docs = spark.createDataFrame([*texts, (-1, "tha", None), (-2, None, "a")], "doc_id int, text string, lang string")
+    assert {(r.lang, r.word): r["count"] for r in word_counts(docs).where("word in ('tha', 'zuo')").collect()} == {("a", "zuo"): 750, ("b", "tha"): 750}
+    found = docs.withColumn("found", identify(docs, learn(docs, steps=60))).checkpoint()
+    rows = [r for r in found.collect() if r.doc_id >= 0]
+    assert all(r.found.lang == r.lang for r in rows)
+    assert least_sure(found, "found") == min(r.found.score for r in rows)
+
+
 def test_an_unlabelled_corpus_keeps_its_texts(spark, source, rows):
     bare = [(k, t, None, *rest) for k, t, _, *rest in rows]
     assert sorted(tuple(r) for r in run(spark, source, bare, 1).collect()) == sorted(bare[:41])
