@@ -11,7 +11,7 @@ from feed_audit.llm.decontamination import find_passages
 from feed_audit.llm.fingerprints import fingerprint_texts, within_radius
 from feed_audit.llm.language import identify, train, training_words
 from feed_audit.llm.language_model import score_texts
-from feed_audit.llm.licences import NOTICES, OVERLAP, find_licences, telling_words, words_of
+from feed_audit.llm.licences import NOTICES, OVERLAP, find_licences, ordinary_paragraphs, telling_words, words_of
 from feed_audit.llm.near_duplicates import fingerprint, near_duplicate_groups
 from feed_audit.llm.repeated_passages import cut_repeats
 from feed_audit.llm.url_rules import judge_urls, rule_table, site_rule, word_rule
@@ -190,6 +190,14 @@ def test_families_are_told_apart(spark):
     assert {t: got[k] for k, t in enumerate(want)} == {t: [f] if f else [] for t, f in want.items()}
 
 
+def test_all_ordinary_paragraphs_are_learnt_from(spark):
+    """Made-up lines; a notice among them is not ordinary."""
+    lines = spark.range(9000).select(F.concat(F.lit("we went on day "), "id", F.when(F.col("id") % 3 == 0, " to read a public file").otherwise("")).alias("paragraph"))
+    lines = lines.where("id > 9").union(spark.createDataFrame([("Released under the MIT License.",)], "paragraph string"))
+    got = {tuple(r.grams): r.n for r in ordinary_paragraphs(lines).collect()}
+    assert got == {(): 5994, ("file", "public"): 2996}
+
+
 def test_wrapped_notices(spark):
     """Notices broken over lines, alone, as a comment, and between lines of made-up prose."""
     bsd = ["Redistribution and use in source and binary forms, with or without", "modification, are permitted provided that the following conditions", "are met:"]
