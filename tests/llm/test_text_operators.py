@@ -3,8 +3,10 @@
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import xxhash
+from feed_audit.llm import language_model
 from feed_audit.llm.bpe import BytePairCoder
 from feed_audit.llm.chat import format_conversations, read_loss_text, read_turns
 from feed_audit.llm.decontamination import find_passages
@@ -130,6 +132,20 @@ def test_text_probabilities(docs, rows):
         assert r.score < 0 and r.base_score < 0
 
 
+def test_spelling_is_learnt_from_every_word(spark, monkeypatch):
+    """Made-up words, of which one task takes only a few."""
+    monkeypatch.setattr(language_model, "STREAM_WORDS", 50)
+    learnt, settle = [], language_model.Speller.settle
+    monkeypatch.setattr(language_model.Speller, "settle", lambda self, weights, met, hits: (learnt.append((met.sum(), hits.sum())), settle(self, weights, met, hits)))
+    words = [f"word{k}" for k in range(1000)]
+    speller = language_model.train_speller(spark.createDataFrame([*((w, 1) for w in words), ("new", 0), ("\n", 9)], "word string, n bigint"))
+    # Eight bits for each letter and the end of each word.
+    bits = 8 * sum(len(w) + 1 for w in words)
+    assert learnt == [(bits, bits)]
+    known, new = speller.log10(pa.array(["word123", "xqzvkjw"]))
+    assert new < known < 0
+
+
 def test_site_rules(spark):
     rules = rule_table(spark, [site_rule("block", "net", "/"), site_rule("allow", "a.net", "/en/")])
     urls = ["http://x.A.net/en/1", "https://a.net/de?en/", "http://ba.net/en/", "no url", None, "http://net", "http://a.org/"]
