@@ -1,6 +1,7 @@
 """Text operators against plain brute-force versions, on small made-up rows with odd ones among them."""
 
 import os
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -48,6 +49,20 @@ def test_repeated_passages(docs, rows):
         assert got[k].kept == " ".join(x for j, x in enumerate(w) if j not in gone)
 
 
+def test_texts_and_paths_are_shuffled_once(spark, docs):
+    """Also where not all columns of the texts' rows are asked for."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = cut_repeats(docs).select("doc.doc_id", "doc.text", "cut.kept")
+        cut.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = cut._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    shuffles = [x for x in re.split(r"(?=Exchange hashpartitioning)", plan)[1:] if "Scan" in x.split("Exchange")[1]]
+    assert len(shuffles) == 2, plan
+    assert sorted(re.match(r"Exchange hashpartitioning\((\w+)#", x)[1] for x in shuffles) == ["edge", "key"]
+
+
 def test_near_duplicate_groups(docs, rows):
     prints = {}
     for k, t, *_ in rows:
